@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -37,6 +38,8 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if isinstance(value, np.generic):
         return value.item()
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     return value
 
 

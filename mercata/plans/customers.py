@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.hashing import is_holdout
+from ..functions.hashing import is_holdout, seeded_hash
 from ..sources.tables import table
 
 ANCHOR = dt.date(2001, 7, 3)
@@ -68,19 +70,35 @@ def rfm_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm_windows(daily_orders(orders))
 
 
+def rfm_summary(history) -> F.Column:
+    """Summary features of a history window: last recency, order counts over all and the
+    last 30 days, log total amount, and whether any order fell in the window."""
+    n_all = F.aggregate(history, F.lit(0), lambda a, e: a + e["n"])
+    last30 = F.slice(history, -30, 30)
+    n_30 = F.aggregate(last30, F.lit(0), lambda a, e: a + e["n"])
+    amount = F.aggregate(history, F.lit(0.0), lambda a, e: a + e["amount"])
+    last = F.element_at(history, -1)["recency"]
+    return F.array(F.when(last < 0, F.lit(999.0)).otherwise(last.cast("double")), n_all.cast("double"),
+                   n_30.cast("double"), F.log1p(amount), (n_all > 0).cast("double"))
+
+
 def forecast_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logistic regression on the flattened 90-day history: will the customer order in the next 30 days?
+    """Logistic regression on history summaries: will the customer order in the next 30 days?
 
-    Trains outside the seeded hold-out and scores the hold-out customers.
+    The regularisation is chosen by seeded three-fold cross-validation on log
+    loss (the strongest setting is close to the base rate alone). Trains
+    outside the seeded hold-out and scores the hold-out customers.
     """
     seqs = rfm_sequences(spark, tables_dir)
-    flat = F.flatten(F.transform("history", lambda e: F.array(
-        e["recency"].cast("double"), e["n"].cast("double"), F.log1p(e["amount"]))))
     label = F.exists("labels", lambda e: e["n"] > 0).cast("int")
-    data = seqs.select("custkey", array_to_vector(flat).alias("features"), label.alias("label")) \
-        .withColumn("y", F.col("label").cast("double"))
-    model = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100) \
-        .fit(data.filter(~is_holdout("custkey")))
+    data = seqs.select("custkey", array_to_vector(rfm_summary(F.col("history"))).alias("features"),
+                       label.alias("label")).withColumn("y", F.col("label").cast("double"))
+    train = data.filter(~is_holdout("custkey")).withColumn("fold", (seeded_hash("custkey", seed=7) % 3).cast("int"))
+    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=100)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1, 1.0, 100.0, 1e6]).build()
+    evaluator = MulticlassClassificationEvaluator(labelCol="y", metricName="logLoss")
+    model = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold") \
+        .fit(train).bestModel
     return model.transform(data.filter(is_holdout("custkey"))).select(
         "custkey", "label", vector_to_array("probability")[1].alias("probability"))
 

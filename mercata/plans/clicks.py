@@ -8,15 +8,15 @@ keeps one of each.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import TWO_POW_32, seeded_hash, sha224_code
 from ..operators import metrics, profile
-from ..operators.ranking import global_positions
+from ..operators.ranking import global_positions, top_k
 from ..operators.scalars import with_scalars
 from ..operators.text import WHITESPACE
 from ..session import output_dir
@@ -308,6 +308,69 @@ def click_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_clicks(model, _test(impressions(spark, tables_dir))).select("impression_id", "probability")
 
 
+# --- several click models: per-hour winners and a gated ensemble ------------------
+
+RATE_MODELS = ["site_id", "app_id", "device_model", "banner_pos", "c14", "c18"]
+GATE_FEATURES = ["hour_of_day", "banner_pos", "device_type", "device_conn_type", "c1", "c15", "c16", "c18"]
+
+
+def rate_predictions(fit_rows: DataFrame, rows: DataFrame, columns: list[str] = RATE_MODELS) -> DataFrame:
+    """One click-rate model per column (mean click per value, overall mean for unseen values),
+    applied to ``rows``: adds ``p_<column>`` for each."""
+    overall = fit_rows.agg(F.avg(F.col("click").cast("double"))).first()[0] or 0.0
+    out = rows
+    for c in columns:
+        rates = fit_rows.groupBy(c).agg(F.avg(F.col("click").cast("double")).alias(f"p_{c}"))
+        out = out.join(rates, out[c].eqNullSafe(rates[c]), "left").drop(rates[c]) \
+            .withColumn(f"p_{c}", F.coalesce(F.col(f"p_{c}"), F.lit(float(overall))))
+    return out
+
+
+def best_click_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed R of each click-rate model per hour of day 30; the three models that win most hours.
+
+    Returns (rank, model, hours_won); a model wins an hour with the largest
+    signed R (ties: model name).
+    """
+    df = impressions(spark, tables_dir)
+    scored = rate_predictions(_training(df), _test(df))
+    longf = scored.select("hour", F.col("click").cast("double").alias("y"),
+                          F.explode(F.array(*[F.struct(F.lit(c).alias("model"), F.col(f"p_{c}").alias("p"))
+                                              for c in RATE_MODELS])).alias("m")) \
+        .select("hour", "y", "m.model", "m.p")
+    per_hour = metrics.signed_r(longf, "y", "p", ["hour", "model"]).filter(F.col("signed_r").isNotNull())
+    winners = per_hour.groupBy("hour").agg(
+        F.min_by("model", F.struct(-F.col("signed_r"), F.col("model"))).alias("model"))
+    counts = winners.groupBy("model").agg(F.count(F.lit(1)).alias("hours_won"))
+    return top_k(counts, [F.col("hours_won").desc(), F.col("model")], 3).select(
+        F.col("rank").cast("int"), "model", "hours_won")
+
+
+def gated_click_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A forest learns which click-rate model is closest on each row; day-30 output is
+    Σ P(model)·prediction.
+
+    Rate models are fitted on days 21–27, the gate on days 28–29 (so its
+    labels come from out-of-sample errors), and day 30 is scored.
+    """
+    df = impressions(spark, tables_dir).withColumn("hour_of_day", (F.col("hour") % 100).cast("int"))
+    day = day_of(F.col("hour"))
+    fit_rows, gate_rows, test_rows = df.filter(day.between(21, 27)), df.filter(day.between(28, 29)), _test(df)
+    gate = rate_predictions(fit_rows, gate_rows)
+    errs = F.array(*[F.struct(F.abs(F.col("click") - F.col(f"p_{c}")).alias("e"), F.lit(i).alias("i"))
+                     for i, c in enumerate(RATE_MODELS)])
+    gate = gate.withColumn("winner", F.array_min(errs)["i"].cast("double"))
+    assembler = VectorAssembler(inputCols=GATE_FEATURES, outputCol="gf", handleInvalid="keep")
+    forest = RandomForestClassifier(featuresCol="gf", labelCol="winner", numTrees=40, maxDepth=6, seed=42)
+    model = Pipeline(stages=[assembler, forest]).fit(gate)
+    scored = model.transform(rate_predictions(fit_rows, test_rows))
+    probs = vector_to_array("probability")
+    mix = F.aggregate(F.sequence(F.lit(0), F.lit(len(RATE_MODELS) - 1)), F.lit(0.0),
+                      lambda acc, i: acc + F.coalesce(F.try_element_at(probs, i + 1), F.lit(0.0))
+                      * F.element_at(F.array(*[F.col(f"p_{c}") for c in RATE_MODELS]), i + 1))
+    return scored.select("impression_id", mix.alias("probability"))
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results, over views named like the tables.
 

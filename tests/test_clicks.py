@@ -99,3 +99,41 @@ def test_click_model_beats_constant(spark, sf_dir):
     assert model_loss < const_loss
     auc = BinaryClassificationEvaluator().evaluate(joined.withColumnRenamed("probability", "rawPrediction"))
     assert auc > 0.55
+
+
+def test_best_click_models_match_pandas(spark, sf_dir):
+    import numpy as np
+
+    df = clicks.impressions(spark, sf_dir)
+    scored = clicks.rate_predictions(df.filter(clicks.day_of(F.col("hour")).between(21, 29)),
+                                     df.filter(clicks.day_of(F.col("hour")) == 30)).toPandas()
+    wins: dict = {}
+    for _, g in scored.groupby("hour"):
+        y = g["click"].astype(float).to_numpy()
+        if y.min() == y.max():
+            continue
+        best = None
+        for m in clicks.RATE_MODELS:
+            r2 = 1 - ((y - g[f"p_{m}"]) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+            sr = np.sign(r2) * np.sqrt(abs(r2))
+            if best is None or sr > best[0] + 1e-15 or (abs(sr - best[0]) <= 1e-15 and m < best[1]):
+                best = (sr, m)
+        wins[best[1]] = wins.get(best[1], 0) + 1
+    want = sorted(wins.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+    got = [(r.model, r.hours_won) for r in clicks.best_click_models(spark, sf_dir).orderBy("rank").collect()]
+    assert got == want
+
+
+def test_gated_ensemble_between_models(spark, sf_dir):
+    from mercata.operators import metrics
+
+    out = clicks.gated_click_ensemble(spark, sf_dir)
+    test = clicks.impressions(spark, sf_dir).filter(clicks.day_of(F.col("hour")) == 30)
+    assert out.count() == test.count()
+    assert out.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    day = clicks.day_of(F.col("hour"))
+    base = clicks.rate_predictions(clicks.impressions(spark, sf_dir).filter(day.between(21, 27)), test)
+    joined = base.join(out, "impression_id")
+    losses = [joined.agg(metrics.log_loss("click", f"p_{m}")).first()[0] for m in clicks.RATE_MODELS]
+    gated = joined.agg(metrics.log_loss("click", "probability")).first()[0]
+    assert gated <= max(losses)

@@ -134,3 +134,20 @@ def test_relevance_model_beats_mean_on_holdout(spark, sf_dir):
     rmse = scored.agg(F.sqrt(F.avg((F.col("p") - F.col("relevance")) ** 2))).first()[0]
     base = scored.agg(F.sqrt(F.avg((F.lit(mean) - F.col("relevance")) ** 2))).first()[0]
     assert rmse < base
+
+
+def test_stem_terms_against_paper_examples(spark, odd_dir):
+    from mercata.functions import porter
+
+    # Examples printed in the stemmer's original description.
+    examples = {"caresses": "caress", "ponies": "poni", "agreed": "agre", "hopping": "hop", "filing": "file",
+                "relational": "relat", "generalizations": "gener", "sensibiliti": "sensibl", "electrical": "electr",
+                "adoption": "adopt", "controll": "control", "happy": "happi"}
+    for word, want in examples.items():
+        assert porter.stem(word) == want
+    got = {r.word: r.stem for r in search.stem_terms(spark, odd_dir).collect()}
+    rows = duckdb_result("SELECT search_term, product_title FROM search_queries", odd_dir)
+    words = {w for t, f in rows.itertuples(index=False) for w in (_norm(t) + " " + _norm(f)).split()}
+    assert set(got) == words
+    for w, s in got.items():
+        assert s == (w if any(c.isdigit() for c in w) else porter.stem(w))

@@ -298,6 +298,62 @@ def factorize_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select("listing_id", F.coalesce(F.col("_code"), F.lit(-1)).alias("code")))
 
 
+_NUMERIC_TOKEN = r"^[0-9]+(\.[0-9]+)?$"
+NUMBER_WEIGHT_CAP = 200.0
+
+
+def description_tokens(df: DataFrame) -> DataFrame:
+    """(listing_id, tokens): cleaned description split on spaces."""
+    return df.select("listing_id", F.filter(F.split(clean_text(F.col("item_description")), " "),
+                                            lambda t: t != "").alias("tokens"))
+
+
+def fit_word_vocabulary(train: DataFrame, min_df: int = 2) -> DataFrame:
+    """(term): non-numeric description tokens found in at least ``min_df`` training listings."""
+    toks = description_tokens(train).select("listing_id", F.explode("tokens").alias("term")).distinct()
+    return (toks.filter(~F.col("term").rlike(_NUMERIC_TOKEN)).groupBy("term")
+                .agg(F.count(F.lit(1)).alias("_df")).filter(F.col("_df") >= min_df).select("term"))
+
+
+def number_weights(df: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(listing_id, term, weight): each number n in (0, 200] gives n/200 to the next vocabulary
+    word of the description that has no weight yet.
+
+    A later number before that word replaces the pending weight. Tokens are
+    flagged by a join with the vocabulary and folded in order per listing;
+    each listing's tokens are its own description.
+    """
+    toks = description_tokens(df).select("listing_id", F.posexplode("tokens").alias("pos", "tok"))
+    flagged = toks.join(vocab.select(F.col("term").alias("tok"), F.lit(True).alias("_v")), "tok", "left")
+    seqs = flagged.groupBy("listing_id").agg(F.sort_array(F.collect_list(F.struct(
+        "pos", "tok", F.coalesce("_v", F.lit(False)).alias("v")))).alias("seq"))
+    init = F.struct(F.lit(None).cast("double").alias("pending"), F.array().cast("array<string>").alias("terms"),
+                    F.array().cast("array<double>").alias("weights"))
+
+    def step(acc, e):
+        num = F.when(e["tok"].rlike(_NUMERIC_TOKEN), e["tok"].cast("double"))
+        is_weight = num.isNotNull() & (num > 0) & (num <= NUMBER_WEIGHT_CAP)
+        take = acc["pending"].isNotNull() & e["v"] & ~F.array_contains(acc["terms"], e["tok"])
+        return F.when(is_weight, F.struct((num / NUMBER_WEIGHT_CAP).alias("pending"), acc["terms"].alias("terms"),
+                                          acc["weights"].alias("weights"))) \
+            .when(take, F.struct(F.lit(None).cast("double").alias("pending"),
+                                 F.concat(acc["terms"], F.array(e["tok"])).alias("terms"),
+                                 F.concat(acc["weights"], F.array(acc["pending"])).alias("weights"))) \
+            .otherwise(acc)
+
+    folded = seqs.select("listing_id", F.aggregate("seq", init, step).alias("a"))
+    return folded.select("listing_id", F.explode(F.arrays_zip(F.col("a.terms").alias("term"),
+                                                              F.col("a.weights").alias("weight"))).alias("w")) \
+        .select("listing_id", "w.term", "w.weight")
+
+
+def number_weighted_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number-weighted vocabulary words of every listing, with the vocabulary fitted on training listings."""
+    df = _listings(spark, tables_dir)
+    vocab = fit_word_vocabulary(df.filter(F.col("split") == "train"))
+    return number_weights(df, vocab)
+
+
 # --- price models -------------------------------------------------------------
 
 def price_features(df: DataFrame) -> DataFrame:

@@ -176,3 +176,27 @@ def test_stack_within_one_percent_of_best_base(spark, sf_dir):
     assert rmse["prediction"] <= min(rmse["p_ridge"], rmse["p_gbt"]) * 1.01
     n = duckdb_result("SELECT count(*) AS n FROM listings", sf_dir)["n"][0]
     assert listings.stacked_ensemble(spark, sf_dir).count() == n
+
+
+def test_number_weighted_terms_twin(spark, odd_dir):
+    raw = _raw(odd_dir)
+    num = re.compile(r"^[0-9]+(\.[0-9]+)?$")
+    df_count: dict = {}
+    for row in raw[raw.split == "train"].itertuples(index=False):
+        for t in set(_clean(row.item_description).split()):
+            if not num.match(t):
+                df_count[t] = df_count.get(t, 0) + 1
+    vocab = {t for t, c in df_count.items() if c >= 2}
+    want = {}
+    for row in raw.itertuples(index=False):
+        pending, done = None, {}
+        for t in _clean(row.item_description).split():
+            if num.match(t) and 0 < float(t) <= 200:
+                pending = float(t) / 200
+            elif pending is not None and t in vocab and t not in done:
+                done[t] = pending
+                pending = None
+        for t, w in done.items():
+            want[(row.listing_id, t)] = w
+    got = {(r.listing_id, r.term): r.weight for r in listings.number_weighted_terms(spark, odd_dir).collect()}
+    assert got == want and len(want) > 0

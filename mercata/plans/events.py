@@ -128,34 +128,47 @@ def cooccurring_member_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), F.col("shared").alias("shared_events"))
 
 
+def _sum(arr: Column) -> Column:
+    return F.aggregate(arr, F.lit(0.0), lambda a, v: a + v)
+
+
+def unit_vector(x: Column, centre: bool = False) -> Column:
+    """``x`` (optionally centred on its own mean) scaled to unit length; NULL when that length is 0
+    or, when centring, when ``x`` is constant."""
+    xd = F.transform(x, lambda v: v.cast("double"))
+    if centre:
+        mean = _sum(xd) / F.size(xd)
+        xd = F.transform(xd, lambda v: v - mean)
+    norm = F.sqrt(_sum(F.transform(xd, lambda v: v * v)))
+    flat = (F.array_min(x) == F.array_max(x)) if centre else (norm == 0)
+    return F.when(flat | norm.isNull(), F.lit(None)).otherwise(F.transform(xd, lambda v: v / norm))
+
+
+def dot_or_zero(a: Column, b: Column) -> Column:
+    """Dot product of two unit vectors; 0 when either is NULL."""
+    return F.coalesce(_sum(F.zip_with(a, b, lambda x, y: x * y)), F.lit(0.0))
+
+
 def vector_pearson(x: Column, y: Column) -> Column:
     """Pearson correlation of two equal-length numeric arrays; 0 when either is constant."""
-    n = F.size(x).cast("double")
-    mx = F.aggregate(x, F.lit(0.0), lambda a, v: a + v) / n
-    my = F.aggregate(y, F.lit(0.0), lambda a, v: a + v) / n
-    dx = F.transform(x, lambda v: v - mx)
-    dy = F.transform(y, lambda v: v - my)
-    cov = F.aggregate(F.zip_with(dx, dy, lambda a, b: a * b), F.lit(0.0), lambda a, v: a + v)
-    vx = F.aggregate(dx, F.lit(0.0), lambda a, v: a + v * v)
-    vy = F.aggregate(dy, F.lit(0.0), lambda a, v: a + v * v)
-    constant = (F.array_min(x) == F.array_max(x)) | (F.array_min(y) == F.array_max(y))
-    return F.when(constant, F.lit(0.0)).otherwise(cov / F.sqrt(vx * vy))
+    return dot_or_zero(unit_vector(x, centre=True), unit_vector(y, centre=True))
 
 
 def vector_cosine(x: Column, y: Column) -> Column:
     """Cosine of two equal-length numeric arrays; 0 when either is all zero."""
-    dot = F.aggregate(F.zip_with(x, y, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, v: a + v)
-    nx = F.aggregate(x, F.lit(0.0), lambda a, v: a + v.cast("double") * v)
-    ny = F.aggregate(y, F.lit(0.0), lambda a, v: a + v.cast("double") * v)
-    return F.when((nx == 0) | (ny == 0), F.lit(0.0)).otherwise(dot / F.sqrt(nx * ny))
+    return dot_or_zero(unit_vector(x), unit_vector(y))
 
 
 def profile_similarity(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(user_a, user_b, sim): Pearson correlation of the profile vectors of each pair."""
-    vec = profiles.select("user_id", F.array(*[F.col(c) for c in PROFILE_COLUMNS]).alias("v"))
-    return (pairs.join(vec.select(F.col("user_id").alias("user_a"), F.col("v").alias("va")), "user_a")
-                 .join(vec.select(F.col("user_id").alias("user_b"), F.col("v").alias("vb")), "user_b")
-                 .select("user_a", "user_b", vector_pearson(F.col("va"), F.col("vb")).alias("sim")))
+    """(user_a, user_b, sim): Pearson correlation of the profile vectors of each pair.
+
+    Each member's vector is centred and scaled once, so a pair costs one dot product.
+    """
+    vec = profiles.select("user_id", unit_vector(F.array(*[F.col(c) for c in PROFILE_COLUMNS]), centre=True)
+                          .alias("u"))
+    return (pairs.join(vec.select(F.col("user_id").alias("user_a"), F.col("u").alias("ua")), "user_a")
+                 .join(vec.select(F.col("user_id").alias("user_b"), F.col("u").alias("ub")), "user_b")
+                 .select("user_a", "user_b", dot_or_zero(F.col("ua"), F.col("ub")).alias("sim")))
 
 
 def member_profile_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,28 +182,36 @@ def event_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select(F.col("a").alias("event_a"), F.col("b").alias("event_b"))
 
 
+def content_similarity(meetups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(event_a, event_b, sim): cosine of word counts; each event's unit vector is computed once."""
+    unit = meetups.select("event_id", unit_vector(F.col("word_counts")).alias("u"))
+    return (pairs.join(unit.select(F.col("event_id").alias("event_a"), F.col("u").alias("ua")), "event_a")
+                 .join(unit.select(F.col("event_id").alias("event_b"), F.col("u").alias("ub")), "event_b")
+                 .select("event_a", "event_b", dot_or_zero(F.col("ua"), F.col("ub")).alias("sim")))
+
+
 def meetup_content_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine similarity of word counts for co-answered event pairs."""
-    words = table(spark, tables_dir, "meetups", "event_id", "word_counts")
-    return (event_pairs(spark, tables_dir)
-            .join(words.select(F.col("event_id").alias("event_a"), F.col("word_counts").alias("wa")), "event_a")
-            .join(words.select(F.col("event_id").alias("event_b"), F.col("word_counts").alias("wb")), "event_b")
-            .select("event_a", "event_b", vector_cosine(F.col("wa"), F.col("wb")).alias("sim")))
+    return content_similarity(table(spark, tables_dir, "meetups", "event_id", "word_counts"),
+                              event_pairs(spark, tables_dir))
 
 
-def event_property_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pearson correlation of seven event properties (start month, hashed place fields, latitude,
-    longitude) for co-answered event pairs."""
-    m = table(spark, tables_dir, "meetups")
+def property_similarity(meetups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(event_a, event_b, sim): Pearson correlation of seven event properties (start month,
+    hashed city, state, zip and country, latitude, longitude)."""
     start = iso_timestamp(F.col("start_time"))
-    props = m.select("event_id", F.array(
+    props = meetups.select("event_id", unit_vector(F.array(
         F.coalesce((F.year(start) * 100 + F.month(start)).cast("double"), F.lit(0.0)),
         *[sha224_code(F.col(c)).cast("double") for c in ("city", "state", "zip", "country")],
-        F.coalesce(F.col("lat"), F.lit(0.0)), F.coalesce(F.col("lng"), F.lit(0.0))).alias("p"))
-    return (event_pairs(spark, tables_dir)
-            .join(props.select(F.col("event_id").alias("event_a"), F.col("p").alias("pa")), "event_a")
-            .join(props.select(F.col("event_id").alias("event_b"), F.col("p").alias("pb")), "event_b")
-            .select("event_a", "event_b", vector_pearson(F.col("pa"), F.col("pb")).alias("sim")))
+        F.coalesce(F.col("lat"), F.lit(0.0)), F.coalesce(F.col("lng"), F.lit(0.0))), centre=True).alias("u"))
+    return (pairs.join(props.select(F.col("event_id").alias("event_a"), F.col("u").alias("ua")), "event_a")
+                 .join(props.select(F.col("event_id").alias("event_b"), F.col("u").alias("ub")), "event_b")
+                 .select("event_a", "event_b", dot_or_zero(F.col("ua"), F.col("ub")).alias("sim")))
+
+
+def event_property_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Property correlation for co-answered event pairs."""
+    return property_similarity(table(spark, tables_dir, "meetups"), event_pairs(spark, tables_dir))
 
 
 def id_count(col: Column) -> Column:
@@ -243,7 +264,7 @@ def item_neighbour_scores(scores: DataFrame, sims: DataFrame, name: str) -> Data
                   .select("user_id", "event_id", F.coalesce(name, F.lit(0.0)).alias(name)))
 
 
-def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def friend_influence(spark: SparkSession, tables_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """Per member: share of all friend links, and friends' weighted interest.
 
     Friend links come from the members' friend lists (both directions, members
@@ -255,7 +276,7 @@ def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = graph.adjacency_edges(members, "user_id", "friends", members.select("user_id"))
     n_links = edges.count()
     n_members = members.select("user_id").distinct().count()
-    scores = interactions(_responses(spark, tables_dir))
+    scores = scores if scores is not None else interactions(_responses(spark, tables_dir))
     n_events = max(scores.select("event_id").distinct().count(), 1)
     share = edges.groupBy(F.col("src").alias("user_id")).agg(
         (F.count(F.lit(1)) / F.lit(float(max(n_links, 1)))).alias("friend_share"))
@@ -273,17 +294,25 @@ def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommendation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per answered (member, event): invited, neighbour and event-similarity scores, popularity,
-    friend features, seen-to-start hours, and the interest labels."""
+    friend features, seen-to-start hours, and the interest labels.
+
+    The interaction scores, the co-answered event pairs and the member
+    similarities are each computed once and reused by every feature.
+    """
     responses = _responses(spark, tables_dir)
-    scores = interactions(responses)
-    user_reco = member_neighbour_scores(spark, tables_dir)
-    evt_p = item_neighbour_scores(scores, event_property_similarity(spark, tables_dir), "evt_p_reco")
-    evt_c = item_neighbour_scores(scores, meetup_content_similarity(spark, tables_dir), "evt_c_reco")
+    scores = interactions(responses).cache()
+    member_sims = profile_similarity(member_profiles(spark, tables_dir),
+                                     cooccurring_member_pairs(spark, tables_dir))
+    user_reco = neighbour_scores(scores, member_sims)
+    pairs = cooccurring_pairs(responses, "user_id", "event_id").select(
+        F.col("a").alias("event_a"), F.col("b").alias("event_b")).cache()
+    meetups = table(spark, tables_dir, "meetups")
+    evt_p = item_neighbour_scores(scores, property_similarity(meetups, pairs), "evt_p_reco")
+    evt_c = item_neighbour_scores(scores, content_similarity(meetups, pairs), "evt_c_reco")
     pop = meetup_popularity(spark, tables_dir).select("event_id", F.col("popularity").alias("evt_pop"))
-    friends = friend_influence(spark, tables_dir).select(
+    friends = friend_influence(spark, tables_dir, scores).select(
         "user_id", F.col("friend_share").alias("user_pop"), F.col("influence").alias("frnd_infl"))
-    starts = table(spark, tables_dir, "meetups", "event_id", "start_time").select(
-        "event_id", iso_timestamp(F.col("start_time")).alias("_start"))
+    starts = meetups.select("event_id", iso_timestamp(F.col("start_time")).alias("_start"))
     keys = ["user_id", "event_id"]
     hours = (F.col("_start").cast("double") - F.col("seen_at").cast("double")) / 3600.0
     return (scores.join(user_reco, keys, "left").join(evt_p, keys, "left").join(evt_c, keys, "left")

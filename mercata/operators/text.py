@@ -183,3 +183,44 @@ def rows_to_sparse(weights: DataFrame, key: str, index: str, value: str, size: i
     grouped = weights.groupBy(key).agg(F.collect_list(index).alias("_i"), F.collect_list(value).alias("_v"))
     return grouped.select(key, _vec("_i", "_v").alias("features"))
 
+
+
+# --- MLlib text stages ----------------------------------------------------------
+
+# Token patterns: words of two or more letters/digits, and runs of word or space characters.
+WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
+WORD_OR_SPACE_RUNS = r"[\p{L}\p{N}_]+|\s+"
+
+
+def tokenize(df: DataFrame, text: str, out: str = "tokens") -> DataFrame:
+    """Lower-case and split on white space (MLlib ``Tokenizer``); empty pieces are dropped."""
+    from pyspark.ml.feature import Tokenizer
+    split = Tokenizer(inputCol=text, outputCol=out).transform(df.fillna({text: ""}))
+    return split.withColumn(out, F.filter(out, lambda t: t != ""))
+
+
+def regex_tokenize(df: DataFrame, text: str, pattern: str = WORD_PATTERN, out: str = "tokens",
+                   min_len: int = 1) -> DataFrame:
+    """Tokens matching ``pattern`` (lower-cased), of at least ``min_len`` characters."""
+    from pyspark.ml.feature import RegexTokenizer
+    return RegexTokenizer(inputCol=text, outputCol=out, pattern=pattern, gaps=False,
+                          minTokenLength=min_len).transform(df.fillna({text: ""}))
+
+
+def remove_stopwords(df: DataFrame, tokens: str, words: list[str] | None = None, out: str = "filtered") -> DataFrame:
+    """Drop stop words, case-insensitively (MLlib's English list unless ``words`` is given)."""
+    from pyspark.ml.feature import StopWordsRemover
+    remover = StopWordsRemover(inputCol=tokens, outputCol=out, caseSensitive=False)
+    if words is not None:
+        remover.setStopWords(words)
+    return remover.transform(df)
+
+
+def count_vectorize(train: DataFrame, df: DataFrame, tokens: str, min_df: float = 1.0,
+                    max_features: int = 1 << 18, binary: bool = False, out: str = "counts"):
+    """Fit a vocabulary on ``train`` (document frequency ≥ min_df, the most frequent terms) and
+    count (or flag) its terms in ``df``. Returns (counted rows, fitted model)."""
+    from pyspark.ml.feature import CountVectorizer
+    model = CountVectorizer(inputCol=tokens, outputCol=out, minDF=min_df, vocabSize=max_features,
+                            binary=binary).fit(train)
+    return model.transform(df), model

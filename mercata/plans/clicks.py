@@ -308,6 +308,25 @@ def click_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_clicks(model, _test(impressions(spark, tables_dir))).select("impression_id", "probability")
 
 
+def click_fold_scores(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Per seeded fold of the training days: rows, log loss and AUC of the click model fitted on
+    the other folds. Each fold's model is saved next to the scores' run folder."""
+    train = click_feature_frame(_training(impressions(spark, tables_dir))) \
+        .withColumn("_fold", (seeded_hash("impression_id") % folds).cast("int"))
+    base = output_dir(spark, "click_fold_models")
+    parts = None
+    for f in range(folds):
+        model = click_pipeline().fit(train.filter(F.col("_fold") != f))
+        model.write().save(f"{base}/fold{f}")
+        held = model.transform(train.filter(F.col("_fold") == f)).select(
+            "label", vector_to_array("probability")[1].alias("p"))
+        area = metrics.auc(held, "label", "p")
+        loss = held.agg(metrics.log_loss("label", "p").alias("log_loss"))
+        part = with_scalars(area, loss).select(F.lit(f).alias("fold"), "rows", "log_loss", "auc")
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
+
+
 # --- several click models: per-hour winners and a gated ensemble ------------------
 
 RATE_MODELS = ["site_id", "app_id", "device_model", "banner_pos", "c14", "c18"]

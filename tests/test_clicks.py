@@ -137,3 +137,11 @@ def test_gated_ensemble_between_models(spark, sf_dir):
     losses = [joined.agg(metrics.log_loss("click", f"p_{m}")).first()[0] for m in clicks.RATE_MODELS]
     gated = joined.agg(metrics.log_loss("click", "probability")).first()[0]
     assert gated <= max(losses)
+
+
+def test_click_fold_scores(spark, sf_dir):
+    rows = clicks.click_fold_scores(spark, sf_dir).collect()
+    assert sorted(r.fold for r in rows) == list(range(5))
+    train = clicks.impressions(spark, sf_dir).filter(clicks.day_of(F.col("hour")).between(21, 29)).count()
+    assert sum(r.rows for r in rows) == train
+    assert all(0 < r.log_loss < 1 and r.auc > 0.5 for r in rows)

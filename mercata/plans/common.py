@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import output_dir
 
-# Reference instant for recency rules in the music jobs.
+# The fixed "now" against which the music jobs judge recency.
 MUSIC_AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0)
 
 

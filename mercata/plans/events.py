@@ -72,12 +72,6 @@ def iso_timestamp(col: Column) -> Column:
     return col.try_cast("timestamp")
 
 
-def rank_codes(values: DataFrame, col: str) -> DataFrame:
-    """(value, code): 1 + position of each distinct non-null value in ascending order."""
-    distinct = values.select(col).filter(F.col(col).isNotNull()).distinct()
-    return global_positions(distinct, [col], "_p").select(col, (F.col("_p") + 1).cast("double").alias("_code"))
-
-
 def raw_profiles(members: DataFrame) -> DataFrame:
     """Member attributes as numbers before normalisation; unknown is 0."""
     loc = F.regexp_replace(F.col("location"), f"^{WHITESPACE}|{WHITESPACE}$", "")
@@ -89,8 +83,17 @@ def raw_profiles(members: DataFrame) -> DataFrame:
                    .cast("double"), F.lit(0.0)).alias("join_month"),
         parse_int(F.col("timezone")).cast("double").alias("timezone"))
     base = base.withColumn("_country", F.when(F.col("_country") == "", None).otherwise(F.col("_country")))
-    locales = rank_codes(base, "locale").withColumnRenamed("_code", "_lc")
-    countries = rank_codes(base, "_country").withColumnRenamed("_code", "_cc")
+    # Both code tables come from one distributed ranking over (column, value).
+    values = (base.select(F.lit("locale").alias("_c"), F.col("locale").alias("_v"))
+                  .unionByName(base.select(F.lit("country").alias("_c"), F.col("_country").alias("_v")))
+                  .filter(F.col("_v").isNotNull()).distinct())
+    placed = global_positions(values, ["_c", "_v"], "_p")
+    first = placed.groupBy("_c").agg(F.min("_p").alias("_first"))
+    codes = placed.join(first, "_c").select("_c", "_v", (F.col("_p") - F.col("_first") + 1).cast("double")
+                                            .alias("_code"))
+    locales = codes.filter(F.col("_c") == "locale").select(F.col("_v").alias("locale"), F.col("_code").alias("_lc"))
+    countries = codes.filter(F.col("_c") == "country").select(F.col("_v").alias("_country"),
+                                                              F.col("_code").alias("_cc"))
     return (base.join(locales, "locale", "left").join(countries, "_country", "left")
                 .select("user_id", F.coalesce("_lc", F.lit(0.0)).alias("locale"), "birth_year", "gender",
                         "join_month", F.coalesce("_cc", F.lit(0.0)).alias("country"), "timezone"))

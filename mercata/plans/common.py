@@ -19,6 +19,10 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
     actions do not recompute the job.
     """
     path = output_dir(spark, name)
+    if partition_by:
+        # Rows of one partition value meet in few tasks (few files per folder); adaptive
+        # execution splits a hot value and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -248,6 +248,7 @@ def feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     coef = np.abs(lasso.coefficients.toArray())
     order = sorted(range(DIM), key=lambda j: (-freq[j], -coef[j], j))
     keep = set(order[:KEEP_TOP])
+    train.unpersist()
     rows = [(j, float(coef[j]), float(imp[j]), float(freq[j]), j in keep) for j in range(DIM)]
     return spark.createDataFrame(rows, "component int, coefficient double, importance double, frequency double, "
                                        "keep boolean")
@@ -284,7 +285,11 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test accuracy and log loss of softmax, forest, Gaussian Bayes and linear SVM (and boosted
     trees for two classes) on the embedding labels."""
     data = _features(vectors(spark, tables_dir))
-    return compare(data.filter(_is_train()).cache(), data.filter(~_is_train()).cache())
+    train, test = data.filter(_is_train()).cache(), data.filter(~_is_train()).cache()
+    out = compare(train, test)
+    train.unpersist()
+    test.unpersist()
+    return out
 
 
 def calibrate_priors(spark: SparkSession, tables_dir: str) -> DataFrame:

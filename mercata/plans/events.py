@@ -23,7 +23,7 @@ from ..operators.pairs import pairs_within_groups
 from ..operators.ranking import global_positions
 from ..operators.scalars import with_scalars
 from ..operators.text import WHITESPACE
-from ..session import output_dir
+from ..session import checkpoint_dir, output_dir
 from ..sources.tables import table
 from .common import publish
 
@@ -299,16 +299,17 @@ def recommendation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per answered (member, event): invited, neighbour and event-similarity scores, popularity,
     friend features, seen-to-start hours, and the interest labels.
 
-    The interaction scores, the co-answered event pairs and the member
-    similarities are each computed once and reused by every feature.
+    The interaction scores and the co-answered event pairs are checkpointed
+    once and reused by every feature.
     """
+    checkpoint_dir(spark)
     responses = _responses(spark, tables_dir)
-    scores = interactions(responses).cache()
+    scores = interactions(responses).checkpoint()
     member_sims = profile_similarity(member_profiles(spark, tables_dir),
                                      cooccurring_member_pairs(spark, tables_dir))
     user_reco = neighbour_scores(scores, member_sims)
     pairs = cooccurring_pairs(responses, "user_id", "event_id").select(
-        F.col("a").alias("event_a"), F.col("b").alias("event_b")).cache()
+        F.col("a").alias("event_a"), F.col("b").alias("event_b")).checkpoint()
     meetups = table(spark, tables_dir, "meetups")
     evt_p = item_neighbour_scores(scores, property_similarity(meetups, pairs), "evt_p_reco")
     evt_c = item_neighbour_scores(scores, content_similarity(meetups, pairs), "evt_c_reco")

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -31,6 +31,14 @@ def texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     return zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist())
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps that are finished and no longer referred to.
+
+    Its cleaner acts when the driver's JVM collects garbage, which a quiet driver may not do for long.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The id and the text alone, a null text being empty."""
     return docs.select(F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -71,10 +79,13 @@ def settle(docs: DataFrame, sequence: Callable[[bytes], Stretches], window: int,
              .withColumn("covered", place > F.min(place).over(by_hull))
              .withColumn("several", F.min("hull").over(by_gram) != F.max("hull").over(by_gram))
              .where("covered or several"))
-    return (state.groupBy("doc")
-                 .agg(F.collect_list(F.when(F.col("covered"), F.col("at"))).alias("covered"),
-                      F.collect_list(F.when(~F.col("covered"), F.col("at"))).alias("open"))
-                 .checkpoint())
+    settled = (state.groupBy("doc")
+                    .agg(F.collect_list(F.when(F.col("covered"), F.col("at"))).alias("covered"),
+                         F.collect_list(F.when(~F.col("covered"), F.col("at"))).alias("open"))
+                    .checkpoint())
+    del samples, state
+    free_shuffles(docs.sparkSession)
+    return settled
 
 
 def open_windows(seq: Stretches, covered: np.ndarray, open_at: np.ndarray, window: int, gram: int) -> np.ndarray:

@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = named(named(lists, "doc", "own"), "first", "theirs")
     apart = placed.where("own <> theirs").select("value", F.col("doc").alias("a"), F.col("own").alias("a_own"))
     rest = placed.where("doc <> first").select("value", F.col("doc").alias("b"), F.col("own").alias("b_own"),
-                                               (F.col("own") <> F.col("theirs")).alias("b_apart"))
+                                               (F.col("own") != F.col("theirs")).alias("b_apart"))
     remaining = (apart.join(rest, "value").where("a_own <> b_own and (a < b or not b_apart)")
                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.union(_confirm(remaining, classes, docs, words, percent))

@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
 from ..sources.tables import table
-from .components import components
+from .components import components, stored
 from .repeats import documents, texts
 from .stretches import Stretches, word_bounds, word_codes
 
@@ -112,19 +111,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows without an id are linked with nothing, are kept and have a null component.
     Rows that repeat an id share its component. Other columns of ``docs`` are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
     docs = documents(docs, id_col, text_col)
-    sketches = _sketches(docs, words).checkpoint()
+    sketches = stored(_sketches(docs, words))
     sets = sketches.where("doc is not null and size > 0")
     names = sets.groupBy("digest").agg(F.min("doc").alias("first"))
-    classes = (sets.join(names, "digest").where("doc = first").select("doc", "size", "sketch")
-                   .dropDuplicates(["doc"]).checkpoint())
-    lists = _lists(classes).withColumn("first", F.min("doc").over(Window.partitionBy("value"))).checkpoint()
+    classes = stored(sets.join(names, "digest").where("doc = first").select("doc", "size", "sketch")
+                         .dropDuplicates(["doc"]))
+    lists = stored(_lists(classes).withColumn("first", F.min("doc").over(Window.partitionBy("value"))))
 
     to_first = lists.where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
-    links = _confirm(to_first, classes, docs, words, percent).checkpoint()
+    links = stored(_confirm(to_first, classes, docs, words, percent))
 
-    group = components(links, "a", "b").checkpoint()
+    group = stored(components(links, "a", "b"))
     named = lambda frame, column, name: (
         frame.join(group.select(F.col("id").alias(column), F.col("component").alias(name)), column, "left")
              .withColumn(name, F.coalesce(name, column)))
@@ -134,9 +132,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                (F.col("own") != F.col("theirs")).alias("b_apart"))
     remaining = (apart.join(rest, "value").where("a_own <> b_own and (a < b or not b_apart)")
                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.union(_confirm(remaining, classes, docs, words, percent))
-
-    group = components(links, "a", "b").select(F.col("id").alias("first"), "component")
+    bridges = named(named(_confirm(remaining, classes, docs, words, percent), "a", "x"), "b", "y")
+    wider = components(bridges, "x", "y").select(F.col("id").alias("component"), F.col("component").alias("wider"))
+    group = (group.join(wider, "component", "full")  # a class without an earlier link is in `wider` alone
+                  .select(F.coalesce("id", "component").alias("first"), F.coalesce("wider", "component").alias("component")))
     return (sketches.join(names, "digest", "left").join(group, "first", "left")
             .withColumn("component_id", F.when(F.col("doc").isNotNull(), F.coalesce("component", "first", "doc")))
             .select(F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), "component_id",

@@ -15,6 +15,8 @@ compared one by one.
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,9 +36,13 @@ def texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
 def free_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of steps that are finished and no longer referred to.
 
-    Its cleaner acts when the driver's JVM collects garbage, which a quiet driver may not do for long.
+    Its cleaner acts when the driver's JVM collects garbage, which a quiet driver may not do for
+    long. The listeners hold on to a finished step for a moment, hence the second turn.
     """
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
 
 
 def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

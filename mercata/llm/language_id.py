@@ -102,7 +102,10 @@ class Parser:
         return out
 
 
-parser = lru_cache(maxsize=2)(Parser)  # built once in each worker
+@lru_cache(maxsize=2)
+def parser_of(samples: tuple[tuple[str, str], ...]) -> Parser:
+    """Built once in each worker."""
+    return Parser(samples)
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -140,7 +143,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], id_col: str
             names, scores = ["und"] * len(texts), np.zeros(len(texts))
             for at in range(0, len(some), 500):
                 part = some[at:at + 500]
-                costs = parser(samples).costs([texts[i] for i in part])
+                costs = parser_of(samples).costs([texts[i] for i in part])
                 best = costs.argmin(axis=1)
                 for i, b in zip(part, best):
                     names[i] = samples[b][0]

@@ -19,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import table
@@ -27,9 +27,12 @@ from .components import components, stored
 from .repeats import documents, texts
 from .stretches import Stretches, word_bounds, word_codes
 
-KEEP = 32  # values of a sketch
-# A pair at similarity 0.75 shares at least this part of its sketches but for about one pair in 200,000.
+KEEP = 64  # values of a sketch, used to estimate a similarity
+LISTED = 32  # of these, the values that lists are made of
+# At similarity 0.75 a pair shares fewer of its listed values than this about once in 200,000 pairs,
 SHARED = 0.375
+# and has a lower estimate about as rarely.
+ESTIMATE = 0.5
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -60,7 +63,8 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 def _lists(classes: DataFrame) -> DataFrame:
     """``value, doc``: the classes of each retained value that at least two hold, rarest values first."""
-    values = classes.select("doc", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    listed = F.slice("sketch", 1, LISTED)
+    values = classes.select("doc", F.size(listed).alias("kept"), F.explode(listed).alias("value"))
     shared = (values.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("value"))).where("holders > 1"))
     by_doc = Window.partitionBy("doc")
     # Values that nobody else holds are the rarest, so they use up places first.
@@ -70,16 +74,21 @@ def _lists(classes: DataFrame) -> DataFrame:
                   .where("place <= places").select("value", "doc"))
 
 
-def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets are similar enough."""
-    side = lambda name: classes.select(F.col("doc").alias(name), F.col("sketch").alias(f"{name}_sketch"),
-                                       F.col("size").alias(f"{name}_size"))
-    union = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, KEEP)
-    both = F.size(F.array_intersect(F.array_intersect("a_sketch", "b_sketch"), union))
-    likely = (pairs.join(side("a"), "a").join(side("b"), "b")
-              .where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-              .where(both >= F.floor(SHARED * F.size(union))).select("a", "b"))
+def _likely(a: str, b: str, percent: int) -> Column:
+    """Whether two classes may be similar, by the sizes of their sets and the sketch of their union."""
+    union = F.slice(F.array_sort(F.array_union(f"{a}_sketch", f"{b}_sketch")), 1, KEEP)
+    both = F.size(F.array_intersect(F.array_intersect(f"{a}_sketch", f"{b}_sketch"), union))
+    sizes = F.col(f"{a}_size"), F.col(f"{b}_size")
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (both >= F.floor(ESTIMATE * F.size(union)))
 
+
+def _with_sketch(frame: DataFrame, classes: DataFrame, name: str) -> DataFrame:
+    return frame.join(classes.select(F.col("doc").alias(name), F.col("sketch").alias(f"{name}_sketch"),
+                                     F.col("size").alias(f"{name}_size")), name)
+
+
+def _confirm(likely: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
     def compare(batches):
         known, held = None, None
         for batch in batches:
@@ -120,19 +129,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lists = stored(_lists(classes).withColumn("first", F.min("doc").over(Window.partitionBy("value"))))
 
     to_first = lists.where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
-    links = stored(_confirm(to_first, classes, docs, words, percent))
+    to_first = _with_sketch(_with_sketch(to_first, classes, "a"), classes, "b").where(_likely("a", "b", percent)).select("a", "b")
+    links = stored(_confirm(to_first, docs, words, percent))
 
     group = stored(components(links, "a", "b"))
     named = lambda frame, column, name: (
         frame.join(group.select(F.col("id").alias(column), F.col("component").alias(name)), column, "left")
              .withColumn(name, F.coalesce(name, column)))
     placed = named(named(lists, "doc", "own"), "first", "theirs")
-    apart = placed.where("own <> theirs").select("value", F.col("doc").alias("a"), F.col("own").alias("a_own"))
-    rest = placed.where("doc <> first").select("value", F.col("doc").alias("b"), F.col("own").alias("b_own"),
-                                               (F.col("own") != F.col("theirs")).alias("b_apart"))
-    remaining = (apart.join(rest, "value").where("a_own <> b_own and (a < b or not b_apart)")
-                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    bridges = named(named(_confirm(remaining, classes, docs, words, percent), "a", "x"), "b", "y")
+    places = lists.groupBy("doc").agg(F.collect_list("value").alias("lists"))
+    placed = placed.join(places, "doc").withColumn("apart", F.col("own") != F.col("theirs"))
+    side = lambda frame, name: _with_sketch(
+        frame.select("value", F.col("doc").alias(name), F.col("own").alias(f"{name}_own"), F.col("lists").alias(f"{name}_lists"),
+                     F.col("apart").alias(f"{name}_apart")), classes, name)
+    once = F.array_min(F.array_intersect("a_lists", "b_lists")) == F.col("value")  # not again in each list they share
+    remaining = (side(placed.where("apart"), "a").join(side(placed.where("doc <> first"), "b"), "value")
+                 .where("a_own <> b_own and (a < b or not b_apart)").where(once & _likely("a", "b", percent)).select("a", "b"))
+    bridges = named(named(_confirm(remaining, docs, words, percent), "a", "x"), "b", "y")
     wider = components(bridges, "x", "y").select(F.col("id").alias("component"), F.col("component").alias("wider"))
     group = (group.join(wider, "component", "full")  # a class without an earlier link is in `wider` alone
                   .select(F.coalesce("id", "component").alias("first"), F.coalesce("wider", "component").alias("component")))

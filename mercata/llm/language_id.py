@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ..operators.ranking import top_k_per_group
 from ..sources.tables import table
@@ -113,7 +114,7 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """A sample of normalised text for each language of the labelled ``docs``, sorted by language.
 
     It is bounded: at most ``documents`` texts a language, in a fixed random order, and of these
-    the ones that fit into ``chars`` characters; the first is cut to that size if it is longer.
+    the ones that fit into ``chars`` characters; the first is cut to that size if it is longer. Texts without a letter teach nothing.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     chosen = top_k_per_group(labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")), ["lang"],
@@ -123,13 +124,14 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     samples: dict[str, str] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r["rank"], r.text)):
         held, text = samples.get(row.lang, ""), normalise(row.text)
-        if len(held) + len(text) < chars or not held:
+        if text.strip() and (len(held) + len(text) < chars or not held):
             samples[row.lang] = held + text + " "
     return tuple(sorted(samples.items()))
 
 
-def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``lang_pred`` and ``score`` for every row of ``docs``, with its id.
+def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], id_col: str = "doc_id", text_col: str = "text",
+             keep: tuple[str, ...] = ()) -> DataFrame:
+    """``lang_pred`` and ``score`` for every row of ``docs``, with its id and the columns in ``keep``.
 
     The score is the share of phrases that the best language saves over the second best, 0 to 1.
     A text that is null or has no letter gets ``und`` and 0, as does any text if nothing was
@@ -152,11 +154,14 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], id_col: str
                     scores[part] = 1 - low[:, 0] / low[:, 1]
                 else:
                     scores[part] = 1
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
-                                             names=["id", "lang_pred", "score"])
-
-    return (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-                .mapInArrow(scan, "id bigint, lang_pred string, score double").withColumnRenamed("id", id_col))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores), *batch.columns[2:]],
+                                             names=names_out)
+
+    rows = docs.select(F.col(id_col).cast("bigint"), F.col(text_col), *keep)
+    schema = StructType([StructField(id_col, LongType()), StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         *rows.schema.fields[2:]])
+    names_out = schema.names
+    return rows.mapInArrow(scan, schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

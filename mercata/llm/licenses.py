@@ -20,45 +20,81 @@ GATE = ("licen", "spdx", "permission", "redistribution", "public domain")
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 _V = "(?: version| v)?"
-# Names of licenses, label first, as they are written in words.
+# Names of licenses: label, keywords of which a text must hold one, and the name as it is written in words.
 NAMES = {
-    "mit": "(?:mit|expat)", "mit-0": "mit (?:0|no attribution)", "x11": "x11",
-    "apache-1.1": f"apache(?: software)?(?: license)?{_V} 1 1", "apache-2.0": f"apache(?: software)?(?: license)?{_V} 2(?: 0)?",
-    "gpl-1.0": f"(?:gnu )?(?:gpl|general public license){_V} 1(?: 0)?", "gpl-2.0": f"(?:gnu )?(?:gpl|general public license){_V} 2(?: 0)?",
-    "gpl-3.0": f"(?:gnu )?(?:gpl|general public license){_V} 3(?: 0)?",
-    "lgpl-2.0": f"(?:gnu )?(?:lgpl|library general public license){_V} 2(?: 0)?",
-    "lgpl-2.1": f"(?:gnu )?(?:lgpl|lesser general public license){_V} 2 1", "lgpl-3.0": f"(?:gnu )?(?:lgpl|lesser general public license){_V} 3(?: 0)?",
-    "agpl-3.0": f"(?:gnu )?(?:agpl|affero general public license){_V} 3(?: 0)?",
-    "gfdl-1.2": f"(?:gnu )?(?:gfdl|fdl|free documentation license){_V} 1 2", "gfdl-1.3": f"(?:gnu )?(?:gfdl|fdl|free documentation license){_V} 1 3",
-    "bsd": "bsd(?: style)?", "0bsd": "(?:0bsd|zero clause bsd|bsd 0 clause)", "bsd-2-clause": "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)",
-    "bsd-3-clause": "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)", "bsd-4-clause": "(?:bsd 4 clause|4 clause bsd|original bsd)",
-    "isc": "isc", "zlib": "zlib(?: libpng)?", "libpng": "libpng", "curl": "curl", "ntp": "ntp", "openssl": "openssl", "postgresql": "postgresql",
-    "mpl-1.1": f"(?:mpl|mozilla public license){_V} 1 1", "mpl-2.0": f"(?:mpl|mozilla public license){_V} 2(?: 0)?",
-    "epl-1.0": f"(?:epl|eclipse public license){_V} 1(?: 0)?", "epl-2.0": f"(?:epl|eclipse public license){_V} 2(?: 0)?",
-    "eupl-1.1": f"(?:eupl|european union public licen[cs]e){_V} 1 1", "eupl-1.2": f"(?:eupl|european union public licen[cs]e){_V} 1 2",
-    "cddl-1.0": f"(?:cddl|common development and distribution license){_V} 1(?: 0)?", "cpl-1.0": f"(?:cpl|common public license){_V} 1(?: 0)?",
-    "artistic-1.0": f"artistic(?: license)?{_V} 1(?: 0)?", "artistic-2.0": f"artistic(?: license)?{_V} 2(?: 0)?",
-    "bsl-1.0": f"boost(?: software)?(?: license)?{_V} 1(?: 0)?", "busl-1.1": f"business source(?: license)?{_V} 1 1",
-    "python-2.0": "(?:python software foundation|psf)", "php-3.01": f"php(?: license)?{_V} 3(?: 01)?", "ruby": "ruby", "perl": "perl", "tcl": "tcl tk",
-    "unlicense": "unlicense", "wtfpl": "(?:wtfpl|do what the fuck you want to public license)", "beerware": "beerware", "json": "json",
-    "ofl-1.1": f"(?:ofl|(?:sil )?open font license){_V} 1 1", "ms-pl": "(?:ms pl|microsoft public)", "ms-rl": "(?:ms rl|microsoft reciprocal)",
-    "cc0-1.0": "(?:cc0|creative commons zero)(?: 1 0)?", "cc-by": "(?:cc|creative commons) (?:by|attribution)",
-    "cc-by-sa": "(?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)", "cc-by-nd": "(?:cc|creative commons) (?:by|attribution) (?:nd|no ?deriv(?:ative)?s)",
-    "cc-by-nc": "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)",
-    "cc-by-nc-sa": "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)",
-    "cc-by-nc-nd": "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s)",
-    "odbl-1.0": "(?:odbl|open database license)(?: 1 0)?", "odc-by-1.0": "(?:odc by|open data commons attribution license)(?: 1 0)?",
-    "pddl-1.0": "(?:pddl|public domain dedication and license)(?: 1 0)?", "ogl-uk-3.0": "open government licen[cs]e(?: v3| 3 0)?",
-    "openrail": "(?:open ?rail|responsible ai)(?: m)?", "llama": "llama(?: \\d)*(?: community)?", "proprietary": "(?:proprietary|commercial)",
+    "mit": (" mit| expat", "(?:mit|expat)"),
+    "mit-0": (" mit", "mit (?:0|no attribution)"),
+    "x11": (" x11", "x11"),
+    "apache-1.1": (" apache", f"apache(?: software)?(?: license)?{_V} 1 1"),
+    "apache-2.0": (" apache", f"apache(?: software)?(?: license)?{_V} 2(?: 0)?"),
+    "gpl-1.0": (" gpl| general public", f"(?:gnu )?(?:gpl|general public license){_V} 1(?: 0)?"),
+    "gpl-2.0": (" gpl| general public", f"(?:gnu )?(?:gpl|general public license){_V} 2(?: 0)?"),
+    "gpl-3.0": (" gpl| general public", f"(?:gnu )?(?:gpl|general public license){_V} 3(?: 0)?"),
+    "lgpl-2.0": (" lgpl| library general", f"(?:gnu )?(?:lgpl|library general public license){_V} 2(?: 0)?"),
+    "lgpl-2.1": (" lgpl| lesser general", f"(?:gnu )?(?:lgpl|lesser general public license){_V} 2 1"),
+    "lgpl-3.0": (" lgpl| lesser general", f"(?:gnu )?(?:lgpl|lesser general public license){_V} 3(?: 0)?"),
+    "agpl-3.0": (" agpl| affero", f"(?:gnu )?(?:agpl|affero general public license){_V} 3(?: 0)?"),
+    "gfdl-1.2": ("fdl| free documentation", f"(?:gnu )?(?:gfdl|fdl|free documentation license){_V} 1 2"),
+    "gfdl-1.3": ("fdl| free documentation", f"(?:gnu )?(?:gfdl|fdl|free documentation license){_V} 1 3"),
+    "bsd": (" bsd", "bsd(?: style)?"),
+    "0bsd": ("bsd", "(?:0bsd|zero clause bsd|bsd 0 clause)"),
+    "bsd-2-clause": ("bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    "bsd-3-clause": (" bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
+    "bsd-4-clause": (" bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
+    "isc": (" isc", "isc"),
+    "zlib": (" zlib", "zlib(?: libpng)?"),
+    "libpng": (" libpng", "libpng"),
+    "curl": (" curl", "curl"),
+    "ntp": (" ntp", "ntp"),
+    "openssl": (" openssl", "openssl"),
+    "postgresql": (" postgresql", "postgresql"),
+    "mpl-1.1": (" mpl| mozilla", f"(?:mpl|mozilla public license){_V} 1 1"),
+    "mpl-2.0": (" mpl| mozilla", f"(?:mpl|mozilla public license){_V} 2(?: 0)?"),
+    "epl-1.0": (" epl| eclipse", f"(?:epl|eclipse public license){_V} 1(?: 0)?"),
+    "epl-2.0": (" epl| eclipse", f"(?:epl|eclipse public license){_V} 2(?: 0)?"),
+    "eupl-1.1": (" eupl| european union", f"(?:eupl|european union public licen[cs]e){_V} 1 1"),
+    "eupl-1.2": (" eupl| european union", f"(?:eupl|european union public licen[cs]e){_V} 1 2"),
+    "cddl-1.0": (" cddl| common development", f"(?:cddl|common development and distribution license){_V} 1(?: 0)?"),
+    "cpl-1.0": (" cpl| common public", f"(?:cpl|common public license){_V} 1(?: 0)?"),
+    "artistic-1.0": (" artistic", f"artistic(?: license)?{_V} 1(?: 0)?"),
+    "artistic-2.0": (" artistic", f"artistic(?: license)?{_V} 2(?: 0)?"),
+    "bsl-1.0": (" boost", f"boost(?: software)?(?: license)?{_V} 1(?: 0)?"),
+    "busl-1.1": (" business source", f"business source(?: license)?{_V} 1 1"),
+    "python-2.0": (" python software| psf", "(?:python software foundation|psf)"),
+    "php-3.01": (" php", f"php(?: license)?{_V} 3(?: 01)?"),
+    "ruby": (" ruby", "ruby"),
+    "perl": (" perl", "perl"),
+    "tcl": (" tcl", "tcl tk"),
+    "unlicense": (" unlicense", "unlicense"),
+    "wtfpl": (" wtfpl| what the fuck", "(?:wtfpl|do what the fuck you want to public license)"),
+    "beerware": (" beerware", "beerware"),
+    "json": (" json", "json"),
+    "ofl-1.1": (" ofl| open font", f"(?:ofl|(?:sil )?open font license){_V} 1 1"),
+    "ms-pl": (" ms pl| microsoft", "(?:ms pl|microsoft public)"),
+    "ms-rl": (" ms rl| microsoft", "(?:ms rl|microsoft reciprocal)"),
+    "cc0-1.0": (" cc0| creative commons", "(?:cc0|creative commons zero)(?: 1 0)?"),
+    "cc-by": (" cc| creative commons", "(?:cc|creative commons) (?:by|attribution)"),
+    "cc-by-sa": (" cc| creative commons", "(?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)"),
+    "cc-by-nd": (" cc| creative commons", "(?:cc|creative commons) (?:by|attribution) (?:nd|no ?deriv(?:ative)?s)"),
+    "cc-by-nc": (" cc| creative commons", "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)"),
+    "cc-by-nc-sa": (" cc| creative commons", "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)"),
+    "cc-by-nc-nd": (" cc| creative commons", "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s)"),
+    "odbl-1.0": (" odbl| open database", "(?:odbl|open database license)(?: 1 0)?"),
+    "odc-by-1.0": (" odc| open data", "(?:odc by|open data commons attribution license)(?: 1 0)?"),
+    "pddl-1.0": (" pddl| public domain", "(?:pddl|public domain dedication and license)(?: 1 0)?"),
+    "ogl-uk-3.0": (" open government", "open government licen[cs]e(?: v3| 3 0)?"),
+    "openrail": ("rail| responsible ai", "(?:open ?rail|responsible ai)(?: m)?"),
+    "llama": (" llama", "llama(?: \\d)*(?: community)?"),
+    "proprietary": (" proprietary| commercial", "(?:proprietary|commercial)"),
 }
-# The ways to state a license: priority, keyword and expression, the name in place of {}.
+# The ways to state a license: priority and expression, the name in place of {}.
 FORMS = (
-    (3, "spdx", "spdx license identifier {}(?: only| or later)?"),
-    (2, "licen", "(?:dual |re)?licensed (?:under|with|by) (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?(?: \\d+ \\d+)?(?: international)?"),
-    (2, "licen", "(?:released|distributed|published|available|provided|covered|governed) (?:under|by) (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[cs]e)"),
-    (1, "licen", "{} licen[cs]e(?: agreement)?(?: \\d+ \\d+)?"),
+    (3, "spdx license identifier {}(?: only| or later)?"),
+    (2, "(?:dual |re)?licensed (?:under|with|by) (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?(?: \\d+ \\d+)?(?: international)?"),
+    (2, "(?:released|distributed|published|available|provided|covered|governed) (?:under|by) (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[cs]e)"),
+    (1, "{} licen[cs]e(?: agreement)?(?: \\d+ \\d+)?"),
 )
-# Sentences of the license texts themselves.
+# Sentences of the license texts themselves, with a keyword.
 TEXTS = (
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
@@ -67,11 +103,11 @@ TEXTS = (
     ("ofl-1.1", "permission", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
     ("bsl-1.0", "permission", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
     ("gfdl", "permission", "permission is granted to copy distribute and or modify this document"),
-    ("gpl", "licen", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("lgpl", "licen", "you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
-    ("agpl", "licen", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
-    ("apache-2.0", "licen", "you may not use this file except in compliance with the license"),
-    ("mpl", "licen", "this source code form is subject to the terms of the mozilla public license"),
+    ("gpl", "redistribute it", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "redistribute it", "you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("agpl", "redistribute it", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("apache-2.0", "in compliance", "you may not use this file except in compliance with the license"),
+    ("mpl", "mozilla", "this source code form is subject to the terms of the mozilla public license"),
     ("public-domain", "public domain", "(?:dedicated|released|placed|belongs?|is) (?:in|to|into) the public domain"),
     ("unlicense", "public domain", "this is free and unencumbered software released into the public domain"),
     ("all-rights-reserved", "permission", "no part of this (?:publication|work|book) may be reproduced [^ ]+(?: [^ ]+){0,30} permission"),
@@ -84,12 +120,13 @@ _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 def _rules() -> Column:
     """All rules in order, as one constant column."""
-    rules = [(label, 0, True, "licen", phrase) for phrase, label in BASE.items()]
-    rules += [(label, priority, False, keyword, form.replace("{}", name)) for priority, keyword, form in FORMS for label, name in NAMES.items()]
+    rules = [(label, 0, True, phrase, phrase) for phrase, label in BASE.items()]
+    rules += [(label, priority, False, keywords, form.replace("{}", name))
+              for priority, form in FORMS for label, (keywords, name) in NAMES.items()]
     rules += [(label, 4, False, keyword, text) for label, keyword, text in TEXTS]
     return F.array(*[F.struct(F.lit(i).alias("number"), F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(base).alias("base"),
-                              F.lit(keyword).alias("keyword"), F.lit(f"(?<= )(?:{text})(?= )").alias("pattern"))
-                     for i, (label, priority, base, keyword, text) in enumerate(rules)])
+                              F.array(*map(F.lit, keywords.split("|"))).alias("keywords"), F.lit(f"(?<= )(?:{text})(?= )").alias("pattern"))
+                     for i, (label, priority, base, keywords, text) in enumerate(rules)])
 
 
 def _places(words: Column, pattern: Column) -> Column:
@@ -132,7 +169,7 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     words = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0)), " "), F.lit(" "))
     gate = F.lower("text").rlike("|".join(g.replace(" ", r"\W+") for g in GATE))
     found = lambda text: F.flatten(F.transform(
-        F.filter(_rules(), lambda r: F.contains(text, r["keyword"])),
+        F.filter(_rules(), lambda r: F.exists(r["keywords"], lambda k: F.contains(text, k))),
         lambda r: F.transform(_places(text, r["pattern"]), lambda s: F.struct(
             r["label"].alias("label"), s["start"].alias("start"), s["end"].alias("end"), r["priority"].alias("priority"),
             r["base"].alias("base"), r["number"].alias("number")))))

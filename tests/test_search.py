@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from mercata.operators import product_text as pt
 from mercata.operators import search as sr
 from mercata.plans import search
 from tests.oracle import assert_same, duckdb_result
@@ -65,28 +66,36 @@ def test_word_overlap_brute_force(spark, odd_dir):
     assert got == want
 
 
-def _rules(s: str) -> str:
-    for pattern, repl in sr.PRODUCT_TEXT_RULES:
-        if pattern == "LOWER":
-            s = s.lower()
-            continue
-        pattern = pattern.replace(r"[\p{L}\p{N}_]", r"\w")
-        s = re.sub(pattern, re.sub(r"\$(\d)", r"\\\1", repl), s)
-    s = " ".join(sr.NUMBER_WORDS.get(z, z) for z in s.split(" ")).lower()
-    for wrong, right in sr.SPELLING_FIXES:
-        s = s.replace(wrong, right)
-    return s
+def test_product_text_examples(spark):
+    examples = {
+        "3 indoor lights": "3 indoor lights", "2 interior doors": "2 interior doors", "6' door": "6 foot door",
+        '3/4 in. x 10 ft. Pipe': "3/4 inch xby 10 foot pipe", '24" by 36" Mirror': "24 inch xby 36 inch mirror",
+        "3x4 board, 12pack": "3 xby 4 board 12 pack", "1,200 sq. ft. heater": "1200 square foot heater",
+        "2.5-gal. bucket/lid": "2.5 gallon bucket lid", "90° elbow ½ in": "90 degree elbow 1/2 inch", "120V 60-Watt bulb": "120 volt 60 watt bulb",
+        "Three stone someone": "3 stone someone", "2 in the box": "2 in the box", "": "", None: None,
+    }
+    df = spark.createDataFrame([(k, v) for k, v in examples.items()], "text string, want string")
+    for r in df.select("text", "want", pt.normal_form(F.col("text")).alias("got")).collect():
+        assert r.got == r.want, r.text
+
+
+def test_spelling_is_mended_from_titles(spark):
+    rows = [(1, "toliet seat", "toilet seat"), (2, "vynyl floor", "vinyl floor"), (3, "toilet", "toilets and toilet brush"), (4, None, "x")]
+    pairs = spark.createDataFrame(rows, "id bigint, q string, t string")
+    fixes = pt.spelling_fixes(F.col("q"), F.col("t"), pairs)
+    assert dict(fixes.collect()) == {"toliet": "toilet", "vynyl": "vinyl"}
+    assert {r.id: r.q for r in pt.mend(pairs, "id", "q", fixes).collect()} == {1: "toilet seat", 2: "vinyl floor", 3: "toilet", 4: None}
 
 
-def test_product_text_rules_match_python_regex(spark, odd_dir):
-    out = search.normalize_product_text(spark, odd_dir).collect()
-    assert out
-    for r in out:
-        assert r.normalized == (None if r.text is None else _rules(r.text)), r.text
+def test_every_text_is_normalised(spark, odd_dir):
+    out = search.normalize_product_text(spark, odd_dir)
+    n = duckdb_result("""SELECT (SELECT 2 * count(*) FROM search_queries) + (SELECT count(*) FROM product_texts)
+                         + (SELECT count(*) FROM product_attributes) AS n""", odd_dir)["n"][0]
+    assert out.count() == n and out.where("(text IS NULL) <> (normalized IS NULL)").count() == 0
 
 
 def _segment(term: str, title: str) -> str:
-    vocab = {w for w in re.sub(r"[^a-z0-9./]", " ", title.lower()).split() if len(w) > 2}
+    vocab = {w for w in _norm(title).split() if len(w) > 2}
     out = []
     for word in term.lower().split(" "):
         if len(word) <= 3:
@@ -103,7 +112,7 @@ def _segment(term: str, title: str) -> str:
         if rest:
             parts.append(rest)
         if len(parts) > 1:
-            out += [p for p in parts if p not in sr.SEGMENT_DROP and len(p) > 1]
+            out += [p for p in parts if p not in sr.ENDINGS and len(p) > 1]
         else:
             out.append(word)
     return " ".join(out)

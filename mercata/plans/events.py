@@ -29,6 +29,7 @@ from .common import publish
 
 PROFILE_COLUMNS = ["locale", "birth_year", "gender", "join_month", "country", "timezone"]
 MIN_GROUP = 3
+WORD_COUNTS = 100  # length of a meetup's word_counts
 GAMMA, ALPHA, Q_ROUNDS = 0.9, 0.5, 50
 REPLAY_CAPACITY, REPLAY_DRAWS = 1000, 256
 
@@ -199,22 +200,35 @@ def meetup_content_similarity(spark: SparkSession, tables_dir: str) -> DataFrame
                               event_pairs(spark, tables_dir))
 
 
-def property_similarity(meetups: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(event_a, event_b, sim): Pearson correlation of seven event properties (start month,
-    hashed city, state, zip and country, latitude, longitude)."""
+PROPERTIES = ["start", "city", "state", "zip", "country", "lat", "lng"]
+
+
+def event_properties(meetups: DataFrame, responses: DataFrame) -> DataFrame:
+    """(event_id, u): start month, hashed city, state, zip and country, latitude and longitude.
+
+    Each is divided by its absolute sum over the answered meetups, and the seven
+    values are centred and scaled to a unit vector (NULL if they are equal).
+    """
     start = iso_timestamp(F.col("start_time"))
-    props = meetups.select("event_id", unit_vector(F.array(
-        F.coalesce((F.year(start) * 100 + F.month(start)).cast("double"), F.lit(0.0)),
-        *[sha224_code(F.col(c)).cast("double") for c in ("city", "state", "zip", "country")],
-        F.coalesce(F.col("lat"), F.lit(0.0)), F.coalesce(F.col("lng"), F.lit(0.0))), centre=True).alias("u"))
-    return (pairs.join(props.select(F.col("event_id").alias("event_a"), F.col("u").alias("ua")), "event_a")
-                 .join(props.select(F.col("event_id").alias("event_b"), F.col("u").alias("ub")), "event_b")
+    values = [F.year(start) * 100 + F.month(start), *[sha224_code(F.col(c)) for c in ("city", "state", "zip", "country")],
+              F.col("lat"), F.col("lng")]
+    raw = meetups.select("event_id", *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(c) for v, c in zip(values, PROPERTIES)])
+    sums = raw.join(responses.select("event_id"), "event_id", "left_semi").agg(*[F.sum(F.abs(c)).alias(f"_{c}") for c in PROPERTIES])
+    scaled = [F.when(F.col(f"_{c}") > 0, F.col(c) / F.col(f"_{c}")).otherwise(0.0) for c in PROPERTIES]
+    return with_scalars(raw, sums).select("event_id", unit_vector(F.array(*scaled), centre=True).alias("u"))
+
+
+def property_similarity(properties: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(event_a, event_b, sim): Pearson correlation of the properties of each pair."""
+    return (pairs.join(properties.select(F.col("event_id").alias("event_a"), F.col("u").alias("ua")), "event_a")
+                 .join(properties.select(F.col("event_id").alias("event_b"), F.col("u").alias("ub")), "event_b")
                  .select("event_a", "event_b", dot_or_zero(F.col("ua"), F.col("ub")).alias("sim")))
 
 
 def event_property_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Property correlation for co-answered event pairs."""
-    return property_similarity(table(spark, tables_dir, "meetups"), event_pairs(spark, tables_dir))
+    """Correlation of place and time properties for events answered by the same member."""
+    properties = event_properties(table(spark, tables_dir, "meetups"), _responses(spark, tables_dir))
+    return property_similarity(properties, event_pairs(spark, tables_dir))
 
 
 def id_count(col: Column) -> Column:
@@ -231,67 +245,70 @@ def meetup_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_columns(raw, ["popularity"])
 
 
-def both_directions(sims: DataFrame, a: str, b: str) -> DataFrame:
-    """(x, y, sim) with each similarity in both orders."""
-    return (sims.select(F.col(a).alias("x"), F.col(b).alias("y"), "sim")
-                .unionByName(sims.select(F.col(b).alias("x"), F.col(a).alias("y"), "sim")))
-
+def similarity_weighted(scores: DataFrame, units: DataFrame, group: str, member: str, size: int, name: str) -> DataFrame:
+    """Per score of ``member`` in ``group``: the other scores of the group, weighted by similarity.
 
-def neighbour_scores(scores: DataFrame, sims: DataFrame) -> DataFrame:
-    """(user_id, event_id, user_reco) = Σ sim(u, v)·score(v, e) for every scored (u, e)."""
-    s = both_directions(sims, "user_a", "user_b")
-    contrib = (scores.select("user_id", "event_id")
-                     .join(s.withColumnRenamed("x", "user_id"), "user_id")
-                     .join(scores.select(F.col("user_id").alias("y"), "event_id", F.col("score").alias("_sv")),
-                           ["y", "event_id"])
-                     .groupBy("user_id", "event_id").agg(F.sum(F.col("sim") * F.col("_sv")).alias("user_reco")))
-    return (scores.select("user_id", "event_id").join(contrib, ["user_id", "event_id"], "left")
-                  .select("user_id", "event_id", F.coalesce("user_reco", F.lit(0.0)).alias("user_reco")))
+    Similarities are dot products of the unit vectors ``u`` of ``units``, so no pair is ever built:
+    the weighted sum is the product of the member's vector with the group's sum of score times
+    vector, less the member's own part. Two members count as similar only if they share a group of
+    at least three, which a group of that size grants by itself and a group of two must show elsewhere.
+    """
+    keys = [group, member]
+    rows = scores.select(*keys, F.col("score").cast("double").alias("score")).join(units.select(member, "u"), member, "left")
+    part = lambda i: F.sum(F.col("score") * F.coalesce(F.col("u")[i], F.lit(0.0)))
+    sums = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.array(*[part(i) for i in range(size)]).alias("_all"))
+    rows = rows.join(sums, group)
+    own = F.when(F.col("u").isNotNull(), F.col("score")).otherwise(0.0)
+    rows = rows.withColumn(name, F.when(F.col("_n") > 1, dot_or_zero(F.col("u"), F.col("_all")) - own).otherwise(0.0))
+
+    twos = rows.where("_n = 2").select(*keys)
+    couples = (twos.join(twos.withColumnRenamed(member, "_other"), group).where(F.col(member) < F.col("_other"))
+                   .select(group, member, "_other"))
+    large = rows.where(f"_n >= {MIN_GROUP}").select(F.col(group).alias("_large"), member)
+    met = (couples.select(member, "_other").distinct().join(large, member)
+                  .join(large.withColumnRenamed(member, "_other"), ["_other", "_large"], "left_semi").select(member, "_other").distinct())
+    similar = couples.join(met, [member, "_other"], "left_semi").select(group, F.lit(True).alias("_similar"))
+    return (rows.join(similar, group, "left")
+                .select(*keys, F.when((F.col("_n") >= MIN_GROUP) | F.col("_similar"), F.col(name)).otherwise(0.0).alias(name)))
+
+
+def profile_units(profiles: DataFrame) -> DataFrame:
+    """(user_id, u): each member's centred profile as a unit vector."""
+    return profiles.select("user_id", unit_vector(F.array(*PROFILE_COLUMNS), centre=True).alias("u"))
 
 
 def member_neighbour_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Similarity-weighted interest of a member's profile neighbours in each event they answered."""
     scores = interactions(_responses(spark, tables_dir))
-    return neighbour_scores(scores, member_profile_similarity(spark, tables_dir))
+    return similarity_weighted(scores, profile_units(member_profiles(spark, tables_dir)), "event_id", "user_id",
+                               len(PROFILE_COLUMNS), "user_reco").select("user_id", "event_id", "user_reco")
 
 
-def item_neighbour_scores(scores: DataFrame, sims: DataFrame, name: str) -> DataFrame:
-    """Σ sim(e, e')·score(u, e') over the user's other scored events e', for every scored (u, e)."""
-    s = both_directions(sims, "event_a", "event_b")
-    contrib = (scores.select("user_id", "event_id")
-                     .join(s.withColumnRenamed("x", "event_id"), "event_id")
-                     .join(scores.select("user_id", F.col("event_id").alias("y"), F.col("score").alias("_s")),
-                           ["user_id", "y"])
-                     .groupBy("user_id", "event_id").agg(F.sum(F.col("sim") * F.col("_s")).alias(name)))
-    return (scores.select("user_id", "event_id").join(contrib, ["user_id", "event_id"], "left")
-                  .select("user_id", "event_id", F.coalesce(name, F.lit(0.0)).alias(name)))
+def friend_features(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """(user_id, friend_share, influence) from friend links (src, dst) and interest scores.
 
+    ``friend_share`` is the member's part of all links. A link weighs the summed interest of
+    both friends; each friend's weights are divided by their absolute sum, so a
+    friend passes on most to those who are as keen, and ``influence`` adds up what a
+    member gets from all friends.
+    """
+    interest = scores.groupBy("user_id").agg(F.sum("score").cast("double").alias("_s"))
+    of = lambda end: interest.select(F.col("user_id").alias(end), F.col("_s").alias(f"_{end}"))
+    weighted = (links.join(of("src"), "src", "left").join(of("dst"), "dst", "left")
+                     .select("src", "dst", (F.coalesce("_src", F.lit(0.0)) + F.coalesce("_dst", F.lit(0.0))).alias("w")))
+    totals = weighted.groupBy("dst").agg(F.sum(F.abs("w")).alias("_total"))
+    passed = F.when(F.col("_total") > 0, F.col("w") / F.col("_total")).otherwise(0.0)
+    sums = weighted.join(totals, "dst").groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("_links"), F.sum(passed).alias("influence"))
+    return with_scalars(sums, sums.agg(F.sum("_links").alias("_all"))).select(
+        "user_id", (F.col("_links") / F.col("_all")).alias("friend_share"), "influence")
 
-def friend_influence(spark: SparkSession, tables_dir: str, scores: DataFrame | None = None) -> DataFrame:
-    """Per member: share of all friend links, and friends' weighted interest.
 
-    Friend links come from the members' friend lists (both directions, members
-    only). A link's weight is the friend's summed interest score over the
-    number of events; weights are column-normalised, and a member's influence
-    is the row sum over the number of members.
-    """
+def friend_influence(spark: SparkSession, tables_dir: str, scores: DataFrame | None = None) -> DataFrame:
+    """Per member: share of all friend links, and friends' weighted interest. Friends must be members."""
     members = table(spark, tables_dir, "members", "user_id", "friends")
-    edges = graph.adjacency_edges(members, "user_id", "friends", members.select("user_id"))
-    n_links = edges.count()
-    n_members = members.select("user_id").distinct().count()
+    links = graph.adjacency_edges(members, "user_id", "friends", members.select("user_id"))
     scores = scores if scores is not None else interactions(_responses(spark, tables_dir))
-    n_events = max(scores.select("event_id").distinct().count(), 1)
-    share = edges.groupBy(F.col("src").alias("user_id")).agg(
-        (F.count(F.lit(1)) / F.lit(float(max(n_links, 1)))).alias("friend_share"))
-    friend_score = scores.groupBy(F.col("user_id").alias("dst")).agg(
-        (F.sum("score") / F.lit(float(n_events))).alias("w"))
-    weighted = edges.join(friend_score, "dst")
-    col_norm = weighted.groupBy("dst").agg(F.sum(F.abs("w")).alias("_n"))
-    infl = (weighted.join(col_norm, "dst")
-                    .select("src", F.when(F.col("_n") > 0, F.col("w") / F.col("_n")).otherwise(0.0).alias("w"))
-                    .groupBy(F.col("src").alias("user_id"))
-                    .agg((F.sum("w") / F.lit(float(max(n_members, 1)))).alias("influence")))
-    return (members.select("user_id").distinct().join(share, "user_id", "left").join(infl, "user_id", "left")
+    return (members.select("user_id").distinct().join(friend_features(links, scores), "user_id", "left")
                    .fillna(0.0, ["friend_share", "influence"]))
 
 
@@ -299,20 +316,17 @@ def recommendation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per answered (member, event): invited, neighbour and event-similarity scores, popularity,
     friend features, seen-to-start hours, and the interest labels.
 
-    The interaction scores and the co-answered event pairs are checkpointed
-    once and reused by every feature.
+    The interaction scores are checkpointed once and reused by every feature.
     """
     checkpoint_dir(spark)
     responses = _responses(spark, tables_dir)
     scores = interactions(responses).checkpoint()
-    member_sims = profile_similarity(member_profiles(spark, tables_dir),
-                                     cooccurring_member_pairs(spark, tables_dir))
-    user_reco = neighbour_scores(scores, member_sims)
-    pairs = cooccurring_pairs(responses, "user_id", "event_id").select(
-        F.col("a").alias("event_a"), F.col("b").alias("event_b")).checkpoint()
     meetups = table(spark, tables_dir, "meetups")
-    evt_p = item_neighbour_scores(scores, property_similarity(meetups, pairs), "evt_p_reco")
-    evt_c = item_neighbour_scores(scores, content_similarity(meetups, pairs), "evt_c_reco")
+    words = meetups.select("event_id", unit_vector(F.col("word_counts")).alias("u"))
+    user_reco = similarity_weighted(scores, profile_units(member_profiles(spark, tables_dir)), "event_id", "user_id",
+                                    len(PROFILE_COLUMNS), "user_reco")
+    evt_p = similarity_weighted(scores, event_properties(meetups, responses), "user_id", "event_id", len(PROPERTIES), "evt_p_reco")
+    evt_c = similarity_weighted(scores, words, "user_id", "event_id", WORD_COUNTS, "evt_c_reco")
     pop = meetup_popularity(spark, tables_dir).select("event_id", F.col("popularity").alias("evt_pop"))
     friends = friend_influence(spark, tables_dir, scores).select(
         "user_id", F.col("friend_share").alias("user_pop"), F.col("influence").alias("frnd_infl"))
@@ -573,6 +587,15 @@ WITH c AS (
 SELECT event_id, yes, no, CASE WHEN s > 0 THEN (yes - no) / s ELSE (yes - no)::DOUBLE END AS popularity FROM c, t
 """
 
+# The pairs alone; their similarity has no short statement in SQL.
+EVENT_PROPERTY_PAIRS_SQL = """
+WITH r AS (SELECT DISTINCT user_id, event_id FROM event_responses),
+big AS (SELECT user_id FROM r GROUP BY 1 HAVING count(*) >= 3),
+pairs AS (SELECT DISTINCT a.event_id AS event_a, b.event_id AS event_b
+          FROM r a JOIN r b ON a.user_id = b.user_id AND a.event_id < b.event_id WHERE a.user_id IN (SELECT user_id FROM big))
+SELECT event_a, event_b FROM pairs WHERE event_a IN (SELECT event_id FROM meetups) AND event_b IN (SELECT event_id FROM meetups)
+"""
+
 MEMBER_NEIGHBOUR_SCORES_SQL = "WITH " + MEMBER_SIM_CTE + """,
 sc AS (""" + EVENT_INTERACTION_MATRIX_SQL + """),
 s2 AS (SELECT user_a AS x, user_b AS y, sim FROM msim UNION ALL SELECT user_b, user_a, sim FROM msim)

@@ -112,3 +112,32 @@ def test_friend_influence_and_features_cover_every_pair(spark, sf_dir):
     feats = events.event_recommendation_features(spark, sf_dir)
     assert feats.count() == events.interactions(events.table(spark, sf_dir, "event_responses")).count()
     assert feats.filter(F.col("user_reco").isNull()).count() == 0
+
+
+def test_friend_features_worked_example(spark):
+    # 1 and 2 are friends, and so are 1 and 3. Interest: 1 has 1, 2 has 3, 3 has none.
+    links = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (3, 1)], "src bigint, dst bigint")
+    scores = spark.createDataFrame([(1, 9, 1), (2, 8, 1), (2, 9, 1), (2, 7, 1)], "user_id bigint, event_id bigint, score int")
+    got = {r.user_id: (r.friend_share, r.influence) for r in events.friend_features(links, scores).collect()}
+    # Link 1-2 weighs 4 and link 1-3 weighs 1. Friends 2 and 3 give all to 1, who gives 4/5 and 1/5.
+    assert got == {1: (0.5, 2.0), 2: (0.25, 0.8), 3: (0.25, 0.2)}
+
+
+def test_event_property_similarity_brute_force(spark, sf_dir):
+    import hashlib
+
+    import numpy as np
+
+    code = lambda t: -1 if t is None or not t.strip(" ") else int(hashlib.sha224(t.encode()).hexdigest()[:4], 16)
+    rows = spark.read.parquet(f"{sf_dir}/meetups.parquet").collect()
+    answered = set(duckdb_result("SELECT DISTINCT event_id FROM event_responses", sf_dir)["event_id"])
+    values = np.array([[int(r.start_time[:4]) * 100 + int(r.start_time[5:7]), *map(code, (r.city, r.state, r.zip, r.country)),
+                        r.lat or 0, r.lng or 0] for r in rows], float)
+    total = np.abs(values[[r.event_id in answered for r in rows]]).sum(axis=0)
+    scaled = {r.event_id: v for r, v in zip(rows, values / np.where(total > 0, total, np.inf))}
+    got = {(r.event_a, r.event_b): r.sim for r in events.event_property_similarity(spark, sf_dir).collect()}
+    want = duckdb_result(events.EVENT_PROPERTY_PAIRS_SQL, sf_dir)
+    assert set(got) == set(want.itertuples(index=False, name=None)) and got
+    for (a, b), sim in got.items():
+        x, y = scaled[a], scaled[b]
+        assert abs(sim - (np.corrcoef(x, y)[0, 1] if x.std() and y.std() else 0)) < 1e-9

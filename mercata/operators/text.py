@@ -8,7 +8,6 @@ texts are always processed; nothing is cut to a prefix.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,62 +109,18 @@ def char_trigrams(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     return rows.groupBy(key, "gram").agg(F.count(F.lit(1)).alias("count"))
 
 
-# --- MurmurHash3 (x86, 32-bit), the hash behind hashed term buckets ---------
-
-_C1, _C2, _MASK = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
-    h = seed & _MASK
-    n_blocks = len(data) // 4
-    for i in range(n_blocks):
-        k = int.from_bytes(data[4 * i: 4 * i + 4], "little")
-        k = _rotl((k * _C1) & _MASK, 15) * _C2 & _MASK
-        h = _rotl(h ^ k, 13)
-        h = (h * 5 + 0xE6546B64) & _MASK
-    tail = data[4 * n_blocks:]
-    k = 0
-    for i, b in enumerate(tail):
-        k |= b << (8 * i)
-    if tail:
-        k = _rotl((k * _C1) & _MASK, 15) * _C2 & _MASK
-        h ^= k
-    h ^= len(data)
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h >= (1 << 31) else h
-
-
-def hashed_bucket(term: Column, buckets: int, seed: int = 42) -> Column:
-    """Non-negative ``murmur3_32(utf8(term)) mod buckets``, computed on Arrow batches."""
-
-    @F.pandas_udf("int")
-    def _bucket(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: murmur3_32(t.encode("utf-8"), seed) % buckets).astype("int32")
-
-    return _bucket(term)
-
-
 def hashing_tf(docs: DataFrame, key: str = "doc_id", text: str = "text",
                buckets: int = 1 << 18) -> DataFrame:
-    """Term counts per document folded into ``buckets`` hashed buckets.
+    """Term counts per document folded into ``buckets`` buckets by MurmurHash3.
 
-    The hash runs once per distinct term (not per occurrence): terms are
-    counted per document on the JVM, the distinct terms are hashed in Arrow
-    batches, and the bucket is joined back by term.
+    One projection: each document's tokens become a sparse vector whose entries are unfolded
+    again, without a shuffle. Rows that repeat a document id are added up.
     """
-    counts = term_counts(docs, key, text)
-    codes = counts.select("term").distinct().withColumn("bucket", hashed_bucket(F.col("term"), buckets))
-    return (counts.join(codes, "term")
-                  .groupBy(key, "bucket").agg(F.sum("tf").alias("count")))
+    from pyspark.ml.feature import HashingTF
+    tokens = docs.select(key, lower_tokens(F.col(text)).alias("_t"))
+    vectors = HashingTF(inputCol="_t", outputCol="_v", numFeatures=buckets).transform(tokens)
+    entries = vectors.select(key, F.unwrap_udt("_v").alias("_v")).select(key, F.explode(F.arrays_zip("_v.indices", "_v.values")).alias("_e"))
+    return entries.groupBy(key, F.col("_e.indices").alias("bucket")).agg(F.sum("_e.values").cast("bigint").alias("count"))
 
 
 def rows_to_sparse(weights: DataFrame, key: str, index: str, value: str, size: int) -> DataFrame:
@@ -217,10 +172,11 @@ def remove_stopwords(df: DataFrame, tokens: str, words: list[str] | None = None,
 
 
 def count_vectorize(train: DataFrame, df: DataFrame, tokens: str, min_df: float = 1.0,
-                    max_features: int = 1 << 18, binary: bool = False, out: str = "counts"):
-    """Fit a vocabulary on ``train`` (document frequency ≥ min_df, the most frequent terms) and
+                    binary: bool = False, out: str = "counts"):
+    """Fit a vocabulary on ``train`` (every term with document frequency ≥ min_df) and
     count (or flag) its terms in ``df``. Returns (counted rows, fitted model)."""
     from pyspark.ml.feature import CountVectorizer
+    max_features = max(1, train.select(F.explode(tokens)).distinct().count())
     model = CountVectorizer(inputCol=tokens, outputCol=out, minDF=min_df, vocabSize=max_features,
                             binary=binary).fit(train)
     return model.transform(df), model

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators.dedupe import latest_by_key, merge_latest
 from ..session import output_dir
 
 # The fixed "now" against which the music jobs judge recency.
@@ -30,6 +33,29 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
     return spark.read.parquet(path)
 
 
+def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], order: list[str]) -> DataFrame:
+    """Merge rows into the keyed table at ``path`` and return the table as it is afterwards.
+
+    Of rows with equal ``keys``, in the table or new, that with the largest ``order`` stays. The
+    table is made if there is none. Each merge writes a version beside the last one, so
+    readers are never disturbed and a failed merge leaves the table as it was.
+    """
+    try:
+        versions = spark.read.parquet(path)
+        last = versions.agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    if last is not None:
+        updates = merge_latest(versions.where(F.col("version") == last).drop("version"), updates, keys, order)
+    else:
+        updates = latest_by_key(updates, keys, order)
+    new = f"{path}/version={0 if last is None else last + 1}"
+    updates.write.parquet(new)
+    return spark.read.parquet(new)
+
+
 def write_text(spark: SparkSession, lines: DataFrame, name: str) -> str:
     """Write a one-column ``value`` DataFrame as text files; returns the folder."""
     path = output_dir(spark, name)

@@ -11,8 +11,8 @@ dimension, independent of the row count.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes, OneVsRest,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import (LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes,
+                                       OneVsRest, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.stat import Correlation
@@ -261,14 +261,14 @@ def compare(train: DataFrame, test: DataFrame) -> DataFrame:
     """
     spark = train.sparkSession
     n_classes = int(train.agg(F.max("label")).first()[0]) + 1
+    n_features = len(train.select("features").first()[0])
     models = {
         "softmax": LogisticRegression(family="multinomial", maxIter=100, regParam=0.001),
         "random_forest": RandomForestClassifier(numTrees=50, maxDepth=8, seed=42),
         "gaussian_bayes": NaiveBayes(modelType="gaussian"),
+        "perceptron": MultilayerPerceptronClassifier(layers=[n_features, 32, n_classes], maxIter=100, seed=42),
         "linear_svm": OneVsRest(classifier=LinearSVC(maxIter=50, regParam=0.01)),
     }
-    if n_classes == 2:
-        models["boosted_trees"] = GBTClassifier(maxIter=30, maxDepth=4, seed=42)
     rows = []
     for name, est in models.items():
         pred = est.fit(train).transform(test)
@@ -282,8 +282,8 @@ def compare(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test accuracy and log loss of softmax, forest, Gaussian Bayes and linear SVM (and boosted
-    trees for two classes) on the embedding labels."""
+    """Test accuracy and log loss of softmax, forest, Gaussian Bayes, perceptron and linear SVM on the
+    embedding labels."""
     data = _features(vectors(spark, tables_dir))
     train, test = data.filter(_is_train()).cache(), data.filter(~_is_train()).cache()
     out = compare(train, test)

@@ -25,7 +25,7 @@ from ..operators.scalars import with_scalars
 from ..operators.text import WHITESPACE
 from ..session import checkpoint_dir, output_dir
 from ..sources.tables import table
-from .common import publish
+from .common import upsert
 
 PROFILE_COLUMNS = ["locale", "birth_year", "gender", "join_month", "country", "timezone"]
 MIN_GROUP = 3
@@ -47,8 +47,9 @@ def interactions(responses: DataFrame) -> DataFrame:
 
 
 def event_interaction_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current interest score per member and event, published as a keyed matrix table."""
-    return publish(spark, interactions(_responses(spark, tables_dir)), "event_interaction_matrix")
+    """Upsert all responses into a matrix table of the current interest per member and event."""
+    return upsert(spark, interactions(_responses(spark, tables_dir)), output_dir(spark, "event_interaction_matrix"),
+                  ["user_id", "event_id"], ["seen_at", "score"])
 
 
 # --- member fields ----------------------------------------------------------

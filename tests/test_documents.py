@@ -9,7 +9,6 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from mercata.operators import text as tx
 from mercata.plans import documents as docs
 from tests.oracle import assert_same, duckdb_result
 
@@ -23,6 +22,40 @@ CASES = [
 ]
 
 
+# MurmurHash3 (x86, 32-bit), stated plainly to check the buckets of hashed terms.
+
+_C1, _C2, _MASK = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
+    h = seed & _MASK
+    n_blocks = len(data) // 4
+    for i in range(n_blocks):
+        k = int.from_bytes(data[4 * i: 4 * i + 4], "little")
+        k = _rotl((k * _C1) & _MASK, 15) * _C2 & _MASK
+        h = _rotl(h ^ k, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[4 * n_blocks:]
+    k = 0
+    for i, b in enumerate(tail):
+        k |= b << (8 * i)
+    if tail:
+        k = _rotl((k * _C1) & _MASK, 15) * _C2 & _MASK
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_matches_sql(spark, request, folder, job, sql, key):
@@ -36,7 +69,7 @@ def test_murmur3_matches_mllib_hashing(spark):
     vecs = HashingTF(inputCol="t", outputCol="v", numFeatures=1 << 18).transform(df).collect()
     for row in vecs:
         want = int(row.v.indices[0])
-        assert tx.murmur3_32(words[row.i].encode("utf-8")) % (1 << 18) == want
+        assert murmur3_32(words[row.i].encode("utf-8")) % (1 << 18) == want
 
 
 def test_hashing_tf_matches_brute_force(spark, odd_dir):
@@ -45,7 +78,7 @@ def test_hashing_tf_matches_brute_force(spark, odd_dir):
     want: dict = {}
     for doc_id, text in texts.itertuples(index=False):
         for tok in (text or "").lower().split():
-            b = tx.murmur3_32(tok.encode("utf-8")) % (1 << 18)
+            b = murmur3_32(tok.encode("utf-8")) % (1 << 18)
             want[(doc_id, b)] = want.get((doc_id, b), 0) + 1
     assert got == want
 

@@ -99,7 +99,7 @@ def test_feature_selection_shape(spark, sf_dir):
 
 def test_compare_classifiers_on_table(spark, sf_dir):
     rows = {r.model: r for r in emb.compare_classifiers(spark, sf_dir).collect()}
-    assert {"softmax", "random_forest", "gaussian_bayes", "linear_svm"} <= set(rows)
+    assert {"softmax", "random_forest", "gaussian_bayes", "perceptron", "linear_svm"} == set(rows)
     assert all(0.0 <= r.accuracy <= 1.0 for r in rows.values())
     assert rows["linear_svm"].log_loss is None and rows["softmax"].log_loss > 0
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercata.plans import ratings
+from mercata.plans.common import upsert
 from tests.oracle import assert_same
 
 CASES = [
@@ -40,3 +41,10 @@ def test_model_cv_beats_mean(spark, sf_dir):
     assert set(cv["model"]) == {"baseline", "knn", "mean"}
     wide = cv.pivot(index="fold", columns="model", values="rmse")
     assert (wide["baseline"] < wide["mean"]).sum() >= 4
+
+
+def test_upsert_updates_the_same_table(spark, tmp_path):
+    schema, path = "user_id int, song_id int, rated_at int, rating double", str(tmp_path / "table")
+    merge = lambda rows: sorted(map(tuple, upsert(spark, spark.createDataFrame(rows, schema), path, ["user_id", "song_id"], ["rated_at", "rating"]).collect()))
+    assert merge([(1, 1, 5, 2.0), (1, 1, 4, 9.0), (1, 2, 1, 1.0)]) == [(1, 1, 5, 2.0), (1, 2, 1, 1.0)]
+    assert merge([(1, 1, 6, 3.0), (1, 2, 0, 8.0), (2, 1, 1, 4.0)]) == [(1, 1, 6, 3.0), (1, 2, 1, 1.0), (2, 1, 1, 4.0)]

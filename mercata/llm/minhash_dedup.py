@@ -7,8 +7,9 @@ smallest values. Two documents with similarity s share about s * k of them.
 2. Inverted lists hold the classes of each retained value. A class enters only
    the lists of its rarest values: it leaves out as many frequent ones as a similar
    document must share anyway, so passages that half the corpus holds make no list.
-3. Every class is compared with the first of each of its lists. What is then
-   still apart from that first one is compared with the rest of the list.
+3. Every class is compared with the first of each of its lists. Where a list then still
+   holds several components, lists of its members' rarest shingles, now of the whole
+   sets, show which ones can be similar at all, and these are compared.
 4. A comparison estimates the similarity from the sketch of the union, and
    confirms it on the full shingle sets.
 """
@@ -27,12 +28,12 @@ from .components import components, stored
 from .repeats import documents, texts
 from .stretches import Stretches, word_bounds, word_codes
 
-KEEP = 64  # values of a sketch, used to estimate a similarity
+KEEP = 192  # values of a sketch, used to estimate a similarity; smaller sets are held whole
 LISTED = 32  # of these, the values that lists are made of
 # At similarity 0.75 a pair shares fewer of its listed values than this about once in 200,000 pairs,
 SHARED = 0.375
 # and has a lower estimate about as rarely.
-ESTIMATE = 0.5
+ESTIMATE = 0.6
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -61,19 +62,33 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(scan, "doc bigint, size bigint, digest binary, sketch array<bigint>")
 
 
-def _lists(classes: DataFrame) -> DataFrame:
-    """``value, doc``: the classes of each retained value that at least two hold, rarest values first."""
-    listed = F.slice("sketch", 1, LISTED)
-    values = classes.select("doc", F.size(listed).alias("kept"), F.explode(listed).alias("value"))
+def _lists(values: DataFrame, share: float) -> DataFrame:
+    """``value, doc``: the lists that each class enters, from its ``doc, size, value`` rows.
+
+    A similar class holds at least ``share`` of the values, so of any order the first ones, as
+    many as the rest and one more, hold one in common. The order is rarest first. Values that
+    nobody else holds come before all others and need no list.
+    """
     shared = (values.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("value"))).where("holders > 1"))
     by_doc = Window.partitionBy("doc")
-    # Values that nobody else holds are the rarest, so they use up places first.
-    places = F.col("kept") - F.ceil(F.col("kept") * SHARED) + 1 - (F.col("kept") - F.count(F.lit(1)).over(by_doc))
-    return (shared.withColumn("places", places)
+    alone = F.col("size") - F.count(F.lit(1)).over(by_doc)
+    return (shared.withColumn("places", F.col("size") - F.ceil(F.col("size") * share) + 1 - alone)
                   .withColumn("place", F.row_number().over(by_doc.orderBy("holders", "value")))
                   .where("place <= places").select("value", "doc"))
 
 
+def _all_shingles(docs: DataFrame, words: int) -> DataFrame:
+    """``doc, size, value``: every shingle of every document."""
+    def scan(batches):
+        for batch in batches:
+            for doc, text in texts(batch):
+                found = shingles(text, words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc)), pa.array(np.full(len(found), len(found))), pa.array(found)],
+                                                 names=["doc", "size", "value"])
+
+    return docs.mapInArrow(scan, "doc bigint, size bigint, value bigint")
+
+
 def _likely(a: str, b: str, percent: int) -> Column:
     """Whether two classes may be similar, by the sizes of their sets and the sketch of their union."""
     union = F.slice(F.array_sort(F.array_union(f"{a}_sketch", f"{b}_sketch")), 1, KEEP)
@@ -126,7 +141,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     names = sets.groupBy("digest").agg(F.min("doc").alias("first"))
     classes = stored(sets.join(names, "digest").where("doc = first").select("doc", "size", "sketch")
                          .dropDuplicates(["doc"]))
-    lists = stored(_lists(classes).withColumn("first", F.min("doc").over(Window.partitionBy("value"))))
+    listed = F.slice("sketch", 1, LISTED)
+    first = F.min("doc").over(Window.partitionBy("value"))
+    lists = stored(_lists(classes.select("doc", F.size(listed).alias("size"), F.explode(listed).alias("value")), SHARED)
+                   .withColumn("first", first))
 
     to_first = lists.where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
     to_first = _with_sketch(_with_sketch(to_first, classes, "a"), classes, "b").where(_likely("a", "b", percent)).select("a", "b")
@@ -136,14 +154,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = lambda frame, column, name: (
         frame.join(group.select(F.col("id").alias(column), F.col("component").alias(name)), column, "left")
              .withColumn(name, F.coalesce(name, column)))
-    placed = named(named(lists, "doc", "own"), "first", "theirs")
-    places = lists.groupBy("doc").agg(F.collect_list("value").alias("lists"))
-    placed = placed.join(places, "doc").withColumn("apart", F.col("own") != F.col("theirs"))
+    apart = lambda frame: named(named(frame, "doc", "own"), "first", "theirs").withColumn("apart", F.col("own") != F.col("theirs"))
+
+    # Lists that hold several components: do any of them belong together? Whole sets tell most that they don't.
+    open_lists = apart(lists).where("apart").select("value").distinct()
+    open_docs = docs.join(lists.join(open_lists, "value", "left_semi").select("doc").distinct(), "doc", "left_semi")
+    lists = stored(_lists(_all_shingles(open_docs.dropDuplicates(["doc"]), words), percent / 100).withColumn("first", first))
+    mixed = apart(lists).withColumn("mixed", F.max("apart").over(Window.partitionBy("value"))).where("mixed")
+    placed = mixed.join(lists.groupBy("doc").agg(F.collect_list("value").alias("lists")), "doc")
     side = lambda frame, name: _with_sketch(
         frame.select("value", F.col("doc").alias(name), F.col("own").alias(f"{name}_own"), F.col("lists").alias(f"{name}_lists"),
                      F.col("apart").alias(f"{name}_apart")), classes, name)
     once = F.array_min(F.array_intersect("a_lists", "b_lists")) == F.col("value")  # not again in each list they share
-    remaining = (side(placed.where("apart"), "a").join(side(placed.where("doc <> first"), "b"), "value")
+    remaining = (side(placed.where("apart"), "a").join(side(placed, "b"), "value")
                  .where("a_own <> b_own and (a < b or not b_apart)").where(once & _likely("a", "b", percent)).select("a", "b"))
     bridges = named(named(_confirm(remaining, docs, words, percent), "a", "x"), "b", "y")
     wider = components(bridges, "x", "y").select(F.col("id").alias("component"), F.col("component").alias("wider"))

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from ..sources.tables import table
 
 WORDS_HELD = 300_000  # segmented words kept in a worker's memory; only speed depends on it
+TOGETHER = 4096  # words whose scores are found together
+LONGEST = 24  # characters of such a word; longer ones are searched one by one
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(" *[^ ]+| +")
 
 
@@ -36,7 +39,86 @@ class Pieces:
         self.by_byte = min(score for _, score, _ in pieces) - 10  # a character spelled in bytes comes last
         self.best = best
         self.output = {number: text.encode() for text, _, number in pieces} | {n: bytes([b]) for b, n in enumerate(byte_ids)}
-        self.held: dict[str, tuple[float, tuple[int, ...], tuple[float, ...]]] = {}
+        self.held: dict[str, tuple[float, tuple[int, ...], float]] = {}
+        self.alternatives = lru_cache(maxsize=50_000)(lambda word: self.segmentations(word, best))
+        # Piece scores by hash, in a table with room for each at or after its place.
+        hashes = np.array([self._hash(text) for text in self.vocabulary], np.uint64)
+        values = list(self.vocabulary.values())
+        self.scores, self.numbers = np.array([v[0] for v in values]), np.array([v[1] for v in values])
+        self.slots, self.known = np.full((1 << 19) + 64, -1, np.int32), hashes
+        for i, place in enumerate((hashes >> np.uint64(45)).tolist()):
+            while self.slots[place] >= 0:
+                place += 1
+            self.slots[place] = i
+
+    @staticmethod
+    def _hash(text: str) -> int:
+        value = 0
+        for char in text:
+            value = (value + ord(char) + 1) * int(_STEP) % (1 << 64)
+        return value
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Row of the piece with each hash, or -1."""
+        place = (hashes >> np.uint64(45)).astype(np.int64)
+        found = self.slots[place]
+        wrong = np.flatnonzero((found >= 0) & (self.known[found] != hashes))
+        while len(wrong):
+            place[wrong] += 1
+            found[wrong] = self.slots[place[wrong]]
+            wrong = wrong[(found[wrong] >= 0) & (self.known[found[wrong]] != hashes[wrong])]
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        """Hold the best segmentation of each word, and what the second best loses."""
+        size, n = max(map(len, words)), len(words)
+        codes = np.frombuffer("".join(w.ljust(size, "\0") for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = codes.reshape(n, size).T.astype(np.uint64) + np.uint64(1)
+        lengths, row = np.array([len(w) for w in words]), np.arange(n)
+        arcs = np.full((size + 1, self.longest + 1, n), -1, np.int32)  # by end and length
+        for start in range(size):
+            value = np.zeros(n, np.uint64)
+            for length in range(1, min(self.longest, size - start) + 1):
+                value = (value + codes[start + length - 1]) * _STEP
+                arcs[start + length, length] = np.where(start + length <= lengths, self._find(value), -1)
+        score = np.where(arcs >= 0, self.scores[arcs], -np.inf)
+        forward, back = np.full((size + 1, n), -np.inf), np.full((size + 1, n), -np.inf)
+        forward[0], back[lengths, row] = 0, 0
+        choice = np.zeros((size + 1, n), np.int64)
+        for end in range(1, size + 1):
+            reach = min(self.longest, end)
+            through = forward[end - reach:end][::-1] + score[end, 1:reach + 1]
+            choice[end] = through.argmax(axis=0) + 1
+            forward[end] = through.max(axis=0)
+        for end in range(size, 0, -1):
+            for length in range(1, min(self.longest, end) + 1):
+                back[end - length] = np.maximum(back[end - length], back[end] + score[end, length])
+        best, end, ids = forward[lengths, row], lengths.copy(), []
+        while (end > 0).any():
+            taken = choice[end, row]
+            ids.append(np.where(end > 0, self.numbers[arcs[end, taken, row]], -1))
+            score[end, taken, row] = -np.inf  # any other segmentation has an arc that the best one lacks
+            end = np.maximum(end - taken, 0)
+        second = np.full(n, -np.inf)
+        for end in range(1, size + 1):
+            for length in range(1, min(self.longest, end) + 1):
+                second = np.maximum(second, forward[end - length] + score[end, length] + back[end])
+        ids = np.array(ids)[::-1].T.tolist()
+        for word, total, own, loss in zip(words, best.tolist(), ids, (best - second).tolist()):
+            self.held[word] = total, tuple(i for i in own if i >= 0), loss
+
+    def prepare(self, words: set[str]) -> None:
+        """Segment the words that aren't held yet."""
+        if len(self.held) > WORDS_HELD:
+            self.held.clear()
+        new = sorted((w for w in words if w not in self.held), key=len)
+        plain = [w for w in new if len(w) <= LONGEST and all(c in self.vocabulary for c in w)]
+        for at in range(0, len(plain), TOGETHER):
+            self._learn(plain[at:at + TOGETHER])
+        for word in new:
+            if word not in self.held:
+                (score, ids), *others = self.segmentations(word, 2)
+                self.held[word] = score, ids, score - others[0][0] if others else np.inf
 
     def _arcs(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """For each end: the pieces that end there, as start, score and ids."""
@@ -67,32 +149,25 @@ class Pieces:
                 heapq.heappush(paths, (-(forward[start] + score + behind), own + ids, start, score + behind))
         return found
 
-    def word(self, word: str) -> tuple[float, tuple[int, ...], tuple[float, ...]]:
-        """Best score and ids of a word, and what each further segmentation loses."""
-        known = self.held.get(word)
-        if known is None:
-            (score, ids), *others = self.segmentations(word, self.best)
-            known = score, ids, tuple(score - other for other, _ in others)
-            if len(self.held) >= WORDS_HELD:
-                self.held.clear()
-            self.held[word] = known
-        return known
-
-    def encode(self, text: str) -> tuple[list[int], list[float]]:
-        """Ids of the best segmentation of ``text``, and the scores of the best ones."""
-        ids, total, losses = [], 0.0, []
-        if text:
-            for word in _WORD.findall(" " + text):
-                score, own, others = self.word(word)
+    def encode(self, texts: list[str]) -> list[tuple[list[int], list[float]]]:
+        """For each text the ids of its best segmentation and the scores of the best ones."""
+        cut = [_WORD.findall(" " + text) if text else [] for text in texts]
+        self.prepare({word for words in cut for word in words})
+        out = []
+        for words in cut:
+            ids, total, losses = [], 0.0, []
+            for word in words:
+                score, own, loss = self.held[word]
                 total += score
                 ids += own
-                if others:
-                    losses.append(others)
-        # Another word can't be part of the best: this many single changes of these lose less.
-        sums = [0.0]
-        for others in heapq.nsmallest(self.best - 1, losses):
-            sums = heapq.nsmallest(self.best, (a + b for a in sums for b in (0.0, *others)))
-        return ids, [total - loss for loss in sums]
+                losses.append(loss)
+            # Another word can't be part of the best: this many single changes of these lose less.
+            sums = [0.0]
+            for i in heapq.nsmallest(self.best - 1, range(len(words)), key=losses.__getitem__):
+                (first, _), *others = self.alternatives(words[i])
+                sums = heapq.nsmallest(self.best, (a + b for a in sums for b in (0.0, *(first - other for other, _ in others))))
+            out.append((ids, [total - loss for loss in sums]))
+        return out
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.output.__getitem__, ids))[1:].decode("utf-8", "replace")
@@ -140,11 +215,11 @@ def encode_texts(docs: DataFrame, model: str | None = None, id_col: str = "doc_i
             texts = batch.column(1).to_pylist()
             for at in range(0, len(texts), 500):
                 ids, scores, exact = [], [], []
-                for text in texts[at:at + 500]:
-                    own, best_scores = coder.encode(text or "")
+                part = [text or "" for text in texts[at:at + 500]]
+                for text, (own, best_scores) in zip(part, coder.encode(part)):
                     ids.append(np.array(own, np.int32))
                     scores.append(best_scores)
-                    exact.append(coder.decode(own) == (text or ""))
+                    exact.append(coder.decode(own) == text)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, 500), pa.array(ids, pa.list_(pa.int32())), pa.array(scores, pa.list_(pa.float64())),
                      pa.array(exact)], names=["id", "ids", "scores", "exact"])

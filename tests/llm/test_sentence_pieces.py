@@ -26,7 +26,7 @@ def test_best_segmentations_match_enumeration():
     for _ in range(60):
         text = "".join(rng.choice("aab é") for _ in range(rng.randrange(1, 9)))
         want = sorted((-s for s, _ in all_segmentations(" " + text, coder)))
-        ids, scores = coder.encode(text)
+        (ids, scores), = coder.encode([text])
         # Words are cut apart, so only segmentations within words count; the toy pieces never cross one.
         assert all(abs(a + b) < 1e-9 for a, b in zip(scores, want)) and len(scores) == min(4, len(want))
         assert coder.decode(ids) == text

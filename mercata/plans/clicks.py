@@ -22,7 +22,7 @@ from ..operators.text import WHITESPACE
 from ..session import output_dir
 from ..sources import sparse_lines
 from ..sources.tables import table
-from .common import publish
+from .common import assert_read_back, publish
 
 TRAIN_DAYS = (21, 29)
 TEST_DAY = 30
@@ -257,7 +257,7 @@ def sparse_click_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     back_keys = back.select(F.concat_ws(" ", F.col("label").cast("int").cast("string"),
                                         F.array_join(F.transform("indices", lambda i: F.concat(
                                             i.cast("string"), F.lit(":1"))), " ")).alias("line"))
-    return lines.join(back_keys.distinct(), "line", "left_semi").select("impression_id", "line")
+    return assert_read_back(lines, back_keys).select("impression_id", "line")
 
 
 CLICK_FEATURES = ["c1", "banner_pos", "site_id", "site_domain", "site_category", "app_id", "app_domain",

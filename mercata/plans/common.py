@@ -56,6 +56,13 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
     return spark.read.parquet(new)
 
 
+def assert_read_back(written: DataFrame, back: DataFrame, column: str = "line") -> DataFrame:
+    """The rows of ``written``; reading them stops with an error if a line isn't among those read ``back``."""
+    known = back.select(column, F.lit(True).alias("_back")).distinct()
+    lost = F.raise_error(F.concat(F.lit("not read back as written: "), F.substring(column, 1, 200))).cast("string")
+    return written.join(known, column, "left").withColumn(column, F.when(F.col("_back"), F.col(column)).otherwise(lost)).drop("_back")
+
+
 def write_text(spark: SparkSession, lines: DataFrame, name: str) -> str:
     """Write a one-column ``value`` DataFrame as text files; returns the folder."""
     path = output_dir(spark, name)

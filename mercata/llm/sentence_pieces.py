@@ -14,6 +14,7 @@ import heapq
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -155,15 +156,11 @@ class Pieces:
         self.prepare({word for words in cut for word in words})
         out = []
         for words in cut:
-            ids, total, losses = [], 0.0, []
-            for word in words:
-                score, own, loss = self.held[word]
-                total += score
-                ids += own
-                losses.append(loss)
+            scores, parts, losses = zip(*map(self.held.__getitem__, words)) if words else ((), (), ())
+            total, ids = sum(scores), list(chain.from_iterable(parts))
             # Another word can't be part of the best: this many single changes of these lose less.
             sums = [0.0]
-            for i in heapq.nsmallest(self.best - 1, range(len(words)), key=losses.__getitem__):
+            for i in np.argsort(losses, kind="stable")[:self.best - 1].tolist():
                 (first, _), *others = self.alternatives(words[i])
                 sums = heapq.nsmallest(self.best, (a + b for a in sums for b in (0.0, *(first - other for other, _ in others))))
             out.append((ids, [total - loss for loss in sums]))

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table
 
-WORDS_HELD = 300_000  # segmented words kept in a worker's memory; only speed depends on it
+WORDS_HELD = 600_000  # segmented words kept in a worker's memory; only speed depends on it
 TOGETHER = 4096  # words whose scores are found together
 LONGEST = 24  # characters of such a word; longer ones are searched one by one
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_WORD = re.compile(" *[^ ]+| +")
 
 
 class Pieces:
@@ -37,6 +36,9 @@ class Pieces:
         self.vocabulary = {text: (score, number) for text, score, number in pieces}
         self.longest = max(map(len, self.vocabulary))
         self.byte_ids = byte_ids
+        # Words, cut at characters that no piece holds: these are spelled in bytes whatever stands beside them.
+        inside = "".join(re.escape(c) for c in sorted(set("".join(self.vocabulary)) - {" "}))
+        self.words = re.compile(f" *[{inside}]+| +|[^ {inside}]")
         self.by_byte = min(score for _, score, _ in pieces) - 10  # a character spelled in bytes comes last
         self.best = best
         self.output = {number: text.encode() for text, _, number in pieces} | {n: bytes([b]) for b, n in enumerate(byte_ids)}
@@ -152,7 +154,7 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], list[float]]]:
         """For each text the ids of its best segmentation and the scores of the best ones."""
-        cut = [_WORD.findall(" " + text) if text else [] for text in texts]
+        cut = [self.words.findall(" " + text) if text else [] for text in texts]
         self.prepare({word for words in cut for word in words})
         out = []
         for words in cut:

@@ -10,6 +10,10 @@ dimension, independent of the row count.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+from operator import add
+
 import numpy as np
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes,
                                        OneVsRest, RandomForestClassifier)
@@ -31,6 +35,8 @@ TARGET_SHARE = 0.1
 SCALE_MAX = 5.0
 RESAMPLES = 10
 KEEP_TOP = 20
+PROJECTED = 10
+CHANNELS = 4
 
 
 def vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,6 +298,39 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def project_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding shortened to ten numbers by a seeded sparse random projection.
+
+    One factor in eight is not zero, and is the same on every run. NULL if a component is NULL.
+    """
+    code = lambda i, j: int(hashlib.md5(f"42:{i}:{j}".encode()).hexdigest()[:8], 16)
+    scale = 0.8 ** 0.5
+    factor = lambda i, j: scale if code(i, j) < 1 << 28 else -scale if code(i, j) < 1 << 29 else 0.0
+    used = [[(i, f) for i in range(DIM) if (f := factor(i, j))] for j in range(PROJECTED)]
+    part = lambda i, f: F.get("embedding", F.lit(i)).cast("double") * f
+    sums = F.array(*[reduce(add, (part(i, f) for i, f in row), F.lit(0.0)) for row in used])
+    whole = ~F.exists("embedding", lambda v: v.isNull())
+    return table(spark, tables_dir, "embeddings", "vec_id", "embedding").select("vec_id", F.when(whole, sums).alias("projection"))
+
+
+def embedding_channel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average mean and deviation per channel, as needed to normalise images before training.
+
+    Each embedding is taken as an image of four channels with sixteen values. Images weigh the
+    same, and differences between them don't enter the deviation.
+    """
+    values = table(spark, tables_dir, "embeddings", "embedding").where(~F.exists("embedding", lambda v: v.isNull()))
+    size = DIM // CHANNELS
+    total = lambda x: F.aggregate(x, F.lit(0.0), lambda a, v: a + v)
+    channel = lambda c: F.transform(F.slice("embedding", c * size + 1, size), lambda v: v.cast("double"))
+    images = values.select(F.explode(F.array(*[F.struct(F.lit(c).alias("channel"), channel(c).alias("x")) for c in range(CHANNELS)])).alias("_c")) \
+        .select("_c.channel", "_c.x", (total(F.col("_c.x")) / size).alias("m"))
+    spread = F.sqrt(total(F.transform("x", lambda v: (v - F.col("m")) * (v - F.col("m")))) / (size - 1))
+    stats_ = images.groupBy("channel").agg(F.avg("m").alias("mean"), F.avg(spread).alias("deviation"))
+    channels = spark.range(CHANNELS).select(F.col("id").cast("int").alias("channel"))
+    return channels.join(stats_, "channel", "left")
+
+
 def calibrate_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shift p = sigmoid(embedding[0]) from the label-1 share to a 10% target share."""
     df = table(spark, tables_dir, "embeddings", "vec_id", "embedding", "label")
@@ -361,3 +400,20 @@ s2 AS (SELECT id, CASE WHEN nz AND m2.s > 0 THEN (v - m2.m) / m2.s ELSE v END AS
 m3 AS (SELECT avg(v) AS m, stddev_pop(v) AS s FROM s2)
 SELECT id, CASE WHEN m3.s > 0 THEN (v - m3.m) / m3.s ELSE v END AS value FROM s2, m3
 """
+
+PROJECT_EMBEDDINGS_SQL = """
+WITH f AS (SELECT i, j, ('0x' || md5('42:' || i || ':' || j)[1:8])::BIGINT AS u FROM range(64) a(i), range(10) b(j)),
+w AS (SELECT i, j, CASE WHEN u < 268435456 THEN sqrt(0.8) WHEN u < 536870912 THEN -sqrt(0.8) ELSE 0 END AS f FROM f),
+p AS (SELECT vec_id, j, sum(embedding[i + 1]::DOUBLE * f) AS v FROM embeddings, w
+      WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL)) = 0 GROUP BY 1, 2)
+SELECT e.vec_id, q.projection FROM embeddings e
+LEFT JOIN (SELECT vec_id, list(v ORDER BY j) AS projection FROM p GROUP BY 1) q USING (vec_id)
+"""
+
+EMBEDDING_CHANNEL_STATS_SQL = """
+WITH v AS (SELECT row_number() OVER () AS image, embedding FROM embeddings
+           WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL)) = 0),
+x AS (SELECT image, i // 16 AS channel, embedding[i + 1]::DOUBLE AS x FROM v, range(64) r(i)),
+s AS (SELECT image, channel, avg(x) AS m, stddev_samp(x) AS d FROM x GROUP BY 1, 2)
+SELECT c::INT AS channel, avg(m) AS mean, avg(d) AS deviation FROM range(4) r(c) LEFT JOIN s ON s.channel = c GROUP BY 1
+"""

@@ -298,6 +298,26 @@ def factorize_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select("listing_id", F.coalesce(F.col("_code"), F.lit(-1)).alias("code")))
 
 
+def categorical_features(listings: DataFrame) -> DataFrame:
+    """(listing_id, feature): the categorical fields of each listing as ``field=value``, and ``no_cat``."""
+    levels = F.split(F.lower("category_name"), "/")
+    values = {"shipping": F.col("shipping").cast("string"), "item_condition_id": F.col("item_condition_id").cast("string"),
+              "brand_name": F.coalesce(F.substring("brand_name", 1, 100), F.lit("unk")),
+              **{f"cat_{i + 1}": F.coalesce(F.get(levels, F.lit(i)), F.lit("unk")) for i in range(3)}}
+    named = [F.concat(F.lit(f"{field}="), value) for field, value in values.items()]
+    named.append(F.when(F.col("category_name").isNull(), F.lit("no_cat")))
+    return listings.select("listing_id", F.explode(F.array_compact(F.array(*named))).alias("feature"))
+
+
+def listing_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator features of every listing; only those that a priced training listing has exist."""
+    listings = table(spark, tables_dir, "listings", "listing_id", "split", "price", "shipping", "item_condition_id",
+                     "brand_name", "category_name")
+    known = categorical_features(listings.where("split = 'train' AND price > 0")).select("feature").distinct()
+    return (categorical_features(listings).join(known, "feature", "left_semi")
+            .select("listing_id", "feature", F.lit(1.0).alias("value")))
+
+
 _NUMERIC_TOKEN = r"^[0-9]+(\.[0-9]+)?$"
 NUMBER_WEIGHT_CAP = 200.0
 
@@ -566,3 +586,15 @@ WITH f AS (SELECT brand_name, min(listing_id) AS first FROM listings
 c AS (SELECT brand_name, (1000 + 3 * (row_number() OVER (ORDER BY first) - 1))::INT AS code FROM f)
 SELECT listing_id, coalesce(c.code, -1)::INT AS code FROM listings LEFT JOIN c USING (brand_name)
 """
+
+LISTING_FEATURE_MATRIX_SQL = """
+WITH f AS (
+  SELECT listing_id, split = 'train' AND price > 0 AS known, unnest(list_filter([
+    'shipping=' || shipping, 'item_condition_id=' || item_condition_id, 'brand_name=' || coalesce(left(brand_name, 100), 'unk'),
+    'cat_1=' || coalesce(string_split(lower(category_name), '/')[1], 'unk'),
+    'cat_2=' || coalesce(string_split(lower(category_name), '/')[2], 'unk'),
+    'cat_3=' || coalesce(string_split(lower(category_name), '/')[3], 'unk'),
+    CASE WHEN category_name IS NULL THEN 'no_cat' END], lambda x: x IS NOT NULL)) AS feature
+  FROM listings)
+SELECT listing_id, feature, 1.0::DOUBLE AS value FROM f WHERE feature IN (SELECT feature FROM f WHERE known)
+"""

@@ -9,6 +9,8 @@ from mercata.plans import embeddings as emb
 from tests.oracle import assert_same, duckdb_result
 
 CASES = [
+    (emb.project_embeddings, emb.PROJECT_EMBEDDINGS_SQL, ["vec_id"]),
+    (emb.embedding_channel_stats, emb.EMBEDDING_CHANNEL_STATS_SQL, ["channel"]),
     (emb.column_stats, emb.COLUMN_STATS_SQL, ["component"]),
     (emb.low_variance_columns, emb.LOW_VARIANCE_COLUMNS_SQL, ["component"]),
     (emb.polynomial_expand, emb.POLYNOMIAL_EXPAND_SQL, ["vec_id"]),

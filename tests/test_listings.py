@@ -14,6 +14,7 @@ from mercata.plans import listings
 from tests.oracle import assert_same, duckdb_result
 
 CASES = [
+    (listings.listing_feature_matrix, listings.LISTING_FEATURE_MATRIX_SQL, ["listing_id", "feature"]),
     (listings.prepare_listings, listings.PREPARE_LISTINGS_SQL, ["listing_id"]),
     (listings.listing_pattern_numbers, listings.LISTING_PATTERN_NUMBERS_SQL, ["listing_id"]),
     (listings.collapse_rare_brands, listings.COLLAPSE_RARE_BRANDS_SQL, ["listing_id"]),

@@ -13,15 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key where rows with equal keys are exact copies.
-
-    ``dropDuplicates`` keeps an arbitrary copy; since copies are equal the
-    choice does not matter, and it aggregates partially before shuffling.
-    """
-    return df.dropDuplicates(list(keys))
-
-
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Per key, the row with the largest ``order`` tuple (later fields break ties).

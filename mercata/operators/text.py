@@ -123,23 +123,6 @@ def hashing_tf(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return entries.groupBy(key, F.col("_e.indices").alias("bucket")).agg(F.sum("_e.values").cast("bigint").alias("count"))
 
 
-def rows_to_sparse(weights: DataFrame, key: str, index: str, value: str, size: int) -> DataFrame:
-    """Collect (key, index, value) rows into one sparse vector per key.
-
-    Each key's entries are bounded by its own document (its distinct terms).
-    """
-    from pyspark.ml.linalg import Vectors, VectorUDT
-
-    @F.udf(VectorUDT())
-    def _vec(idx, vals):
-        pairs = sorted(zip(idx, vals))
-        return Vectors.sparse(size, [p[0] for p in pairs], [float(p[1]) for p in pairs])
-
-    grouped = weights.groupBy(key).agg(F.collect_list(index).alias("_i"), F.collect_list(value).alias("_v"))
-    return grouped.select(key, _vec("_i", "_v").alias("features"))
-
-
-
 # --- MLlib text stages ----------------------------------------------------------
 
 # Token patterns: words of two or more letters/digits, and runs of word or space characters.

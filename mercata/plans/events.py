@@ -154,16 +154,6 @@ def dot_or_zero(a: Column, b: Column) -> Column:
     return F.coalesce(_sum(F.zip_with(a, b, lambda x, y: x * y)), F.lit(0.0))
 
 
-def vector_pearson(x: Column, y: Column) -> Column:
-    """Pearson correlation of two equal-length numeric arrays; 0 when either is constant."""
-    return dot_or_zero(unit_vector(x, centre=True), unit_vector(y, centre=True))
-
-
-def vector_cosine(x: Column, y: Column) -> Column:
-    """Cosine of two equal-length numeric arrays; 0 when either is all zero."""
-    return dot_or_zero(unit_vector(x), unit_vector(y))
-
-
 def profile_similarity(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
     """(user_a, user_b, sim): Pearson correlation of the profile vectors of each pair.
 

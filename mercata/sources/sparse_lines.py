@@ -25,10 +25,3 @@ def parse_sparse_lines(lines: DataFrame, col: str = "value") -> DataFrame:
 def read_sparse_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read sparse text lines from ``path`` (a file or folder)."""
     return parse_sparse_lines(spark.read.text(path))
-
-
-def format_sparse_lines(df: DataFrame, label: str, indices: str, values: str) -> DataFrame:
-    """One ``label i:v i:v …`` text line per row."""
-    pairs = F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v"))
-    items = F.transform(pairs, lambda p: F.concat(p["i"].cast("string"), F.lit(":"), p["v"].cast("string")))
-    return df.select(F.concat_ws(" ", F.col(label).cast("string"), F.array_join(items, " ")).alias("value"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table
 from .components import components, stored
-from .repeats import documents, texts
+from .repeats import documents, free_shuffles, texts
 from .stretches import Stretches, word_bounds, word_codes
 
 KEEP = 192  # values of a sketch, used to estimate a similarity; smaller sets are held whole
@@ -47,19 +47,21 @@ def shingles(text: bytes, words: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
+    """Per document: set size and digest, the values for lists, and the sketch, of which half the bits suffice."""
     def scan(batches):
         for batch in batches:
             out = []
             for doc, text in texts(batch):
                 found = shingles(text, words)
                 out.append((doc, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                            found[:KEEP].view(np.int64)))
-            doc, size, digest, sketch = zip(*out) if out else ([], [], [], [])
+                            found[:LISTED].view(np.int64), (found[:KEEP] >> np.uint64(32)).astype(np.int32)))
+            doc, size, digest, listed, sketch = zip(*out) if out else ([],) * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, pa.int64()), pa.array(size, pa.int64()), pa.array(digest, pa.binary()),
-                 pa.array(sketch, pa.list_(pa.int64()))], names=["doc", "size", "digest", "sketch"])
+                 pa.array(listed, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int32()))],
+                names=["doc", "size", "digest", "listed", "sketch"])
 
-    return docs.mapInArrow(scan, "doc bigint, size bigint, digest binary, sketch array<bigint>")
+    return docs.mapInArrow(scan, "doc bigint, size bigint, digest binary, listed array<bigint>, sketch array<int>")
 
 
 def _lists(values: DataFrame, share: float) -> DataFrame:
@@ -97,8 +99,8 @@ def _likely(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (both >= F.floor(ESTIMATE * F.size(union)))
 
 
-def _with_sketch(frame: DataFrame, classes: DataFrame, name: str) -> DataFrame:
-    return frame.join(classes.select(F.col("doc").alias(name), F.col("sketch").alias(f"{name}_sketch"),
+def _with_sketch(frame: DataFrame, cards: DataFrame, name: str) -> DataFrame:
+    return frame.join(cards.select(F.col("doc").alias(name), F.col("sketch").alias(f"{name}_sketch"),
                                      F.col("size").alias(f"{name}_size")), name)
 
 
@@ -139,18 +141,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = stored(_sketches(docs, words))
     sets = sketches.where("doc is not null and size > 0")
     names = sets.groupBy("digest").agg(F.min("doc").alias("first"))
-    classes = stored(sets.join(names, "digest").where("doc = first").select("doc", "size", "sketch")
-                         .dropDuplicates(["doc"]))
-    listed = F.slice("sketch", 1, LISTED)
+    classes = (sets.join(names, "digest").where("doc = first").select("doc", "listed").dropDuplicates(["doc"])
+                   .select("doc", F.size("listed").alias("size"), F.explode("listed").alias("value")))
     first = F.min("doc").over(Window.partitionBy("value"))
-    lists = stored(_lists(classes.select("doc", F.size(listed).alias("size"), F.explode(listed).alias("value")), SHARED)
-                   .withColumn("first", first))
+    lists = stored(_lists(classes, SHARED).withColumn("first", first))
+    cards = stored(sets.join(lists.select("doc").distinct(), "doc", "left_semi").select("doc", "size", "sketch").dropDuplicates(["doc"]))
+    free_shuffles(docs.sparkSession)
 
     to_first = lists.where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
-    to_first = _with_sketch(_with_sketch(to_first, classes, "a"), classes, "b").where(_likely("a", "b", percent)).select("a", "b")
+    to_first = _with_sketch(_with_sketch(to_first, cards, "a"), cards, "b").where(_likely("a", "b", percent)).select("a", "b")
     links = stored(_confirm(to_first, docs, words, percent))
 
     group = stored(components(links, "a", "b"))
+    free_shuffles(docs.sparkSession)
     named = lambda frame, column, name: (
         frame.join(group.select(F.col("id").alias(column), F.col("component").alias(name)), column, "left")
              .withColumn(name, F.coalesce(name, column)))
@@ -164,7 +167,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = mixed.join(lists.groupBy("doc").agg(F.collect_list("value").alias("lists")), "doc")
     side = lambda frame, name: _with_sketch(
         frame.select("value", F.col("doc").alias(name), F.col("own").alias(f"{name}_own"), F.col("lists").alias(f"{name}_lists"),
-                     F.col("apart").alias(f"{name}_apart")), classes, name)
+                     F.col("apart").alias(f"{name}_apart")), cards, name)
     once = F.array_min(F.array_intersect("a_lists", "b_lists")) == F.col("value")  # not again in each list they share
     remaining = (side(placed.where("apart"), "a").join(side(placed, "b"), "value")
                  .where("a_own <> b_own and (a < b or not b_apart)").where(once & _likely("a", "b", percent)).select("a", "b"))

@@ -3,22 +3,43 @@
 import base64
 import hashlib
 import random
+from fractions import Fraction
+from itertools import islice
 
 import pytest
 
 from mercata.llm.archive import read_archive, write_archive
-from mercata.llm.source_mixing import PERIOD, fair_slots, mix_sources, whole_shares
+from mercata.llm.source_mixing import fair_slots, mix_sources
 
 
 def test_every_slot_is_fair():
     rng = random.Random(6)
-    for n in (1, 2, 7, 40):
-        shares = whole_shares({i: rng.random() ** 3 + 1e-9 for i in range(n)})
-        slots = fair_slots(shares)
-        assert sum(shares.values()) == PERIOD and sorted(s for own in slots.values() for s in own) == list(range(PERIOD))
-        for source, own in slots.items():
-            for j, slot in enumerate(own):  # supplied before and after the slot
-                assert abs(j - slot * shares[source] / PERIOD) < 1 and abs(j + 1 - (slot + 1) * shares[source] / PERIOD) < 1
+    cases = [[rng.random() ** 3 + 1e-9 for _ in range(n)] for n in (1, 2, 7, 40, 3000)]
+    for weights in [*cases, [1 / 3, 2 / 3], [1e7] + [631.0] * 499]:
+        total, slots = sum(map(Fraction, weights)), 100_000
+        exact = [float(Fraction(w) / total) for w in weights]
+        for slot, (source, block, at) in enumerate(islice(fair_slots(weights, [slots] * len(weights)), slots)):
+            assert at == slot  # supplied before and after the slot
+            assert abs(block - slot * exact[source]) < 1 + 1e-9 and abs(block + 1 - (slot + 1) * exact[source]) < 1 + 1e-9
+
+
+def test_sources_that_run_out_leave_the_others_in_proportion():
+    placed = list(fair_slots([0.5, 0.3, 0.2, 0.0], [10, 3000, 2000, 2]))
+    assert sorted((i, j) for i, j, _ in placed) == [(i, j) for i, n in enumerate((10, 3000, 2000, 2)) for j in range(n)]
+    assert [i for i, _, _ in placed[-2:]] == [3, 3] and all(a[2] < b[2] for a, b in zip(placed, placed[1:]))
+    assert all(abs(j - slot * (0.3, 0.2)[i - 1]) < 1 + 1e-9 for i, j, slot in placed if i in (1, 2))
+
+
+def test_many_small_sources_keep_their_weight(spark):
+    # One large source and 700 small ones, of 3 % of the weight together.
+    docs = spark.range(40_700).selectExpr("id AS doc_id", "if(id < 700, concat('s', id), 'large') AS source", "repeat('x', 100) AS text")
+    weights = {f"s{i}": 0.03 / 700 for i in range(700)} | {"large": 0.97}
+    placed = mix_sources(docs, weights, block_chars=100).orderBy("position").collect()
+    small = 0
+    for row in placed[:20_000]:
+        small += row.source != "large"
+        assert abs(row.position + 1 - small - 0.97 * (row.position + 1)) < 1 + 1e-9
+    assert len(placed) == 40_700 and {r.source for r in placed} == set(weights)
 
 
 def test_mix_keeps_weights_and_rows(spark):

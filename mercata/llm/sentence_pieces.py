@@ -5,7 +5,7 @@ best score from the start to every place. Searching backwards from the end, thes
 scores are exact estimates of what is left, so A* meets the segmentations in order of
 their score and stops after N. Pieces never run from one word into the next, so the
 lattice is searched word by word, each distinct word once, and the N best texts are
-put together from the losses of single words.
+put together from the other segmentations of single words and what these lose.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..sources.tables import table
 
@@ -43,7 +45,7 @@ class Pieces:
         self.best = best
         self.output = {number: text.encode() for text, _, number in pieces} | {n: bytes([b]) for b, n in enumerate(byte_ids)}
         self.held: dict[str, tuple[float, tuple[int, ...], float]] = {}
-        self.alternatives = lru_cache(maxsize=50_000)(lambda word: self.segmentations(word, best))
+        self.others = lru_cache(maxsize=50_000)(self._others)
         # Piece scores by hash, in a table with room for each at or after its place.
         hashes = np.array([self._hash(text) for text in self.vocabulary], np.uint64)
         values = list(self.vocabulary.values())
@@ -152,24 +154,41 @@ class Pieces:
                 heapq.heappush(paths, (-(forward[start] + score + behind), own + ids, start, score + behind))
         return found
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[float]]]:
-        """For each text the ids of its best segmentation and the scores of the best ones."""
+    def _others(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """The best segmentations of ``word`` besides the one that is held, as what they lose and ids."""
+        found, own = self.segmentations(word, self.best), self.held[word][1]
+        return [(found[0][0] - score, ids) for score, ids in found if ids != own][:self.best - 1]
+
+    def encode(self, texts: list[str]) -> list[tuple[list[np.ndarray], list[float], bool]]:
+        """For each text the ids and scores of its best segmentations, and whether all of them decode to the text."""
         cut = [self.words.findall(" " + text) if text else [] for text in texts]
         self.prepare({word for words in cut for word in words})
         out = []
-        for words in cut:
+        for text, words in zip(texts, cut):
             scores, parts, losses = zip(*map(self.held.__getitem__, words)) if words else ((), (), ())
             total, ids = sum(scores), list(chain.from_iterable(parts))
             # Another word can't be part of the best: this many single changes of these lose less.
-            sums = [0.0]
+            sums, starts = [(0.0, ())], {}
             for i in np.argsort(losses, kind="stable")[:self.best - 1].tolist():
-                (first, _), *others = self.alternatives(words[i])
-                sums = heapq.nsmallest(self.best, (a + b for a in sums for b in (0.0, *(first - other for other, _ in others))))
-            out.append((ids, [total - loss for loss in sums]))
+                starts[i] = sum(map(len, parts[:i]))
+                changes = [(0.0, ()), *((loss, ((i, other),)) for loss, other in self.others(words[i]))]
+                sums = heapq.nsmallest(self.best, ((a + b, old + new) for a, old in sums for b, new in changes), key=lambda x: x[0])
+            exact = self.decode(ids) == text and all(self._bytes(other) == self._bytes(parts[i]) for _, new in sums for i, other in new)
+            ids, found = np.array(ids, np.int32), []
+            for _, new in sums:
+                pieces, at = [], 0
+                for i, other in sorted(new):
+                    pieces += [ids[at:starts[i]], np.array(other, np.int32)]
+                    at = starts[i] + len(parts[i])
+                found.append(np.concatenate([*pieces, ids[at:]]) if new else ids)
+            out.append((found, [total - loss for loss, _ in sums], exact))
         return out
 
+    def _bytes(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.output.__getitem__, ids))
+
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.output.__getitem__, ids))[1:].decode("utf-8", "replace")
+        return self._bytes(ids)[1:].decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -196,12 +215,12 @@ def load_pieces(path: str) -> tuple[tuple[tuple[str, float, int], ...], tuple[in
 
 
 def encode_texts(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-                 best: int = 3) -> DataFrame:
+                 best: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode whole texts with the SentencePiece model file ``model``.
 
-    Returns one row per row of ``docs``: the id, ``ids`` (best segmentation), ``scores`` (of the
-    ``best`` best segmentations, fewer if there are no more) and ``exact``, whether the ids decode
-    to the text. ``model`` defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR; only
+    Returns one row per row of ``docs``: the id, ``ids`` (best segmentation), ``segmentations`` (ids of
+    each of the ``best`` best ones, fewer if there are no more, the best first), their ``scores``, ``exact``,
+    whether all of them decode to the text, and the columns in ``keep``. ``model`` defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR; only
     the driver reads it. A null or empty text has no ids and a score of 0. Characters
     without a piece are spelled in bytes. Other columns are ignored.
     """
@@ -213,18 +232,19 @@ def encode_texts(docs: DataFrame, model: str | None = None, id_col: str = "doc_i
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for at in range(0, len(texts), 500):
-                ids, scores, exact = [], [], []
-                part = [text or "" for text in texts[at:at + 500]]
-                for text, (own, best_scores) in zip(part, coder.encode(part)):
-                    ids.append(np.array(own, np.int32))
-                    scores.append(best_scores)
-                    exact.append(coder.decode(own) == text)
+                found, scores, exact = zip(*coder.encode([text or "" for text in texts[at:at + 500]]))
+                flat = [ids for own in found for ids in own]
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, flat)], dtype=np.int32), np.concatenate(flat))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, 500), pa.array(ids, pa.list_(pa.int32())), pa.array(scores, pa.list_(pa.float64())),
-                     pa.array(exact)], names=["id", "ids", "scores", "exact"])
+                    [batch.column(0).slice(at, 500), pa.array([own[0] for own in found], pa.list_(pa.int32())),
+                     pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), lists),
+                     pa.array(scores, pa.list_(pa.float64())), pa.array(exact), *(c.slice(at, 500) for c in batch.columns[2:])], names=names)
 
-    return (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-                .mapInArrow(scan, "id bigint, ids array<int>, scores array<double>, exact boolean").withColumnRenamed("id", id_col))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), *keep)
+    schema = StructType.fromDDL("id bigint, ids array<int>, segmentations array<array<int>>, scores array<double>, exact boolean")
+    schema = StructType([*schema.fields, *rows.schema.fields[2:]])
+    names = schema.names
+    return rows.mapInArrow(scan, schema).withColumnRenamed("id", id_col)
 
 
 def decode_texts(encoded: DataFrame, model: str | None = None, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -243,5 +263,5 @@ def decode_texts(encoded: DataFrame, model: str | None = None, id_col: str = "do
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids and best scores of every document."""
+    """Piece ids and scores of the best segmentations of every document."""
     return encode_texts(table(spark, tables_dir, "documents"))

@@ -25,11 +25,14 @@ def test_best_segmentations_match_enumeration():
     rng, coder = random.Random(1), Pieces(TOY, tuple(range(256)), 4)
     for _ in range(60):
         text = "".join(rng.choice("aab é") for _ in range(rng.randrange(1, 9)))
-        want = sorted((-s for s, _ in all_segmentations(" " + text, coder)))
-        (ids, scores), = coder.encode([text])
+        every = {ids: s for s, ids in all_segmentations(" " + text, coder)}
+        want = sorted(-s for s in every.values())
+        (found, scores, exact), = coder.encode([text])
         # Words are cut apart, so only segmentations within words count; the toy pieces never cross one.
         assert all(abs(a + b) < 1e-9 for a, b in zip(scores, want)) and len(scores) == min(4, len(want))
-        assert coder.decode(ids) == text
+        found = [tuple(ids.tolist()) for ids in found]
+        assert len(set(found)) == len(scores) and all(abs(every[ids] - s) < 1e-9 for ids, s in zip(found, scores))
+        assert exact and all(coder.decode(ids) == text for ids in found)
 
 
 def test_round_trip_of_odd_texts(spark):
@@ -40,4 +43,8 @@ def test_round_trip_of_odd_texts(spark):
     assert len(rows) == len(texts) + 1 and all(r.exact for r in rows)
     assert all(list(r.scores) == sorted(r.scores, reverse=True) for r in rows)
     assert {r.doc_id: r.text for r in decode_texts(encoded).collect() if r.doc_id is not None} == {i: t or "" for i, t in enumerate(texts)}
+    assert all(len(r.segmentations) == len(r.scores) and r.segmentations[0] == r.ids for r in rows)
+    each = encoded.where("doc_id IS NOT NULL").selectExpr("doc_id", "explode(segmentations) AS ids")
+    assert {(r.doc_id, r.text) for r in decode_texts(each).collect()} == {(i, t or "") for i, t in enumerate(texts)}
+    assert max(len(r.segmentations) for r in rows) == 3
     assert encode_texts(docs.limit(0)).count() == 0

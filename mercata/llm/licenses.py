@@ -14,28 +14,34 @@ from pyspark.sql import functions as F
 from ..sources.tables import table
 
 # A text without any of these holds no license statement, and no rule is tried on it.
-GATE = ("licen", "spdx", "permission", "redistribution", "public domain")
+GATE = ("licen", "spdx", "permission", "redistribution", "public domain", "gpl", "fdl", "(?<![a-z0-9])mpl", "eupl", "cddl",
+        "(?:released|distributed|published|available|provided|covered|governed) under", "(?:covered|governed) by")
 
 # Phrases whose places are all reported, and their labels.
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-_V = "(?: version| v)?"
+_V = "(?: ?v(?:er(?:sion)?)?)? ?"  # before the number: "gpl 3", "gpl v3", "gplv3", "gpl version 3"
+_GPL = "(?:gpl|general public licen[cs]e(?: gpl)?)"
+_LGPL = "(?:gnu )?(?:lgpl|(?:lesser|library) (?:gpl|general public licen[cs]e)(?: lgpl)?)"
+_AGPL = "(?:gnu )?(?:agpl|affero (?:gpl|general public licen[cs]e)(?: agpl)?)"
+_GFDL = "(?:gnu )?(?:gfdl|fdl|free documentation licen[cs]e(?: g?fdl)?)"
+_MPL = "(?:mpl|mozilla public licen[cs]e(?: mpl)?)"
 # Names of licenses: label, keywords of which a text must hold one, and the name as it is written in words.
 NAMES = {
     "mit": (" mit| expat", "(?:mit|expat)"),
     "mit-0": (" mit", "mit (?:0|no attribution)"),
     "x11": (" x11", "x11"),
-    "apache-1.1": (" apache", f"apache(?: software)?(?: license)?{_V} 1 1"),
-    "apache-2.0": (" apache", f"apache(?: software)?(?: license)?{_V} 2(?: 0)?"),
-    "gpl-1.0": (" gpl| general public", f"(?:gnu )?(?:gpl|general public license){_V} 1(?: 0)?"),
-    "gpl-2.0": (" gpl| general public", f"(?:gnu )?(?:gpl|general public license){_V} 2(?: 0)?"),
-    "gpl-3.0": (" gpl| general public", f"(?:gnu )?(?:gpl|general public license){_V} 3(?: 0)?"),
-    "lgpl-2.0": (" lgpl| library general", f"(?:gnu )?(?:lgpl|library general public license){_V} 2(?: 0)?"),
-    "lgpl-2.1": (" lgpl| lesser general", f"(?:gnu )?(?:lgpl|lesser general public license){_V} 2 1"),
-    "lgpl-3.0": (" lgpl| lesser general", f"(?:gnu )?(?:lgpl|lesser general public license){_V} 3(?: 0)?"),
-    "agpl-3.0": (" agpl| affero", f"(?:gnu )?(?:agpl|affero general public license){_V} 3(?: 0)?"),
-    "gfdl-1.2": ("fdl| free documentation", f"(?:gnu )?(?:gfdl|fdl|free documentation license){_V} 1 2"),
-    "gfdl-1.3": ("fdl| free documentation", f"(?:gnu )?(?:gfdl|fdl|free documentation license){_V} 1 3"),
+    "apache-1.1": (" apache", f"apache(?: software)?(?: license)?{_V}1 1"),
+    "apache-2.0": (" apache", f"apache(?: software)?(?: license)?{_V}2(?: 0)?"),
+    "gpl-1.0": (" gpl| general public", f"(?:gnu )?{_GPL}{_V}1(?: 0)?"),
+    "gpl-2.0": (" gpl| general public", f"(?:gnu )?{_GPL}{_V}2(?: 0)?"),
+    "gpl-3.0": (" gpl| general public", f"(?:gnu )?{_GPL}{_V}3(?: 0)?"),
+    "lgpl-2.0": (" lgpl| library g| lesser g", f"{_LGPL}{_V}2(?: 0)?"),
+    "lgpl-2.1": (" lgpl| library g| lesser g", f"{_LGPL}{_V}2 1"),
+    "lgpl-3.0": (" lgpl| library g| lesser g", f"{_LGPL}{_V}3(?: 0)?"),
+    "agpl-3.0": (" agpl| affero", f"{_AGPL}{_V}3(?: 0)?"),
+    "gfdl-1.2": ("fdl| free documentation", f"{_GFDL}{_V}1 2"),
+    "gfdl-1.3": ("fdl| free documentation", f"{_GFDL}{_V}1 3"),
     "bsd": (" bsd", "bsd(?: style)?"),
     "0bsd": ("bsd", "(?:0bsd|zero clause bsd|bsd 0 clause)"),
     "bsd-2-clause": ("bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
@@ -48,20 +54,20 @@ NAMES = {
     "ntp": (" ntp", "ntp"),
     "openssl": (" openssl", "openssl"),
     "postgresql": (" postgresql", "postgresql"),
-    "mpl-1.1": (" mpl| mozilla", f"(?:mpl|mozilla public license){_V} 1 1"),
-    "mpl-2.0": (" mpl| mozilla", f"(?:mpl|mozilla public license){_V} 2(?: 0)?"),
-    "epl-1.0": (" epl| eclipse", f"(?:epl|eclipse public license){_V} 1(?: 0)?"),
-    "epl-2.0": (" epl| eclipse", f"(?:epl|eclipse public license){_V} 2(?: 0)?"),
-    "eupl-1.1": (" eupl| european union", f"(?:eupl|european union public licen[cs]e){_V} 1 1"),
-    "eupl-1.2": (" eupl| european union", f"(?:eupl|european union public licen[cs]e){_V} 1 2"),
-    "cddl-1.0": (" cddl| common development", f"(?:cddl|common development and distribution license){_V} 1(?: 0)?"),
-    "cpl-1.0": (" cpl| common public", f"(?:cpl|common public license){_V} 1(?: 0)?"),
-    "artistic-1.0": (" artistic", f"artistic(?: license)?{_V} 1(?: 0)?"),
-    "artistic-2.0": (" artistic", f"artistic(?: license)?{_V} 2(?: 0)?"),
-    "bsl-1.0": (" boost", f"boost(?: software)?(?: license)?{_V} 1(?: 0)?"),
-    "busl-1.1": (" business source", f"business source(?: license)?{_V} 1 1"),
+    "mpl-1.1": (" mpl| mozilla", f"{_MPL}{_V}1 1"),
+    "mpl-2.0": (" mpl| mozilla", f"{_MPL}{_V}2(?: 0)?"),
+    "epl-1.0": (" epl| eclipse", f"(?:epl|eclipse public license){_V}1(?: 0)?"),
+    "epl-2.0": (" epl| eclipse", f"(?:epl|eclipse public license){_V}2(?: 0)?"),
+    "eupl-1.1": (" eupl| european union", f"(?:eupl|european union public licen[cs]e){_V}1 1"),
+    "eupl-1.2": (" eupl| european union", f"(?:eupl|european union public licen[cs]e){_V}1 2"),
+    "cddl-1.0": (" cddl| common development", f"(?:cddl|common development and distribution license){_V}1(?: 0)?"),
+    "cpl-1.0": (" cpl| common public", f"(?:cpl|common public license){_V}1(?: 0)?"),
+    "artistic-1.0": (" artistic", f"artistic(?: license)?{_V}1(?: 0)?"),
+    "artistic-2.0": (" artistic", f"artistic(?: license)?{_V}2(?: 0)?"),
+    "bsl-1.0": (" boost", f"boost(?: software)?(?: license)?{_V}1(?: 0)?"),
+    "busl-1.1": (" business source", f"business source(?: license)?{_V}1 1"),
     "python-2.0": (" python software| psf", "(?:python software foundation|psf)"),
-    "php-3.01": (" php", f"php(?: license)?{_V} 3(?: 01)?"),
+    "php-3.01": (" php", f"php(?: license)?{_V}3(?: 01)?"),
     "ruby": (" ruby", "ruby"),
     "perl": (" perl", "perl"),
     "tcl": (" tcl", "tcl tk"),
@@ -69,7 +75,7 @@ NAMES = {
     "wtfpl": (" wtfpl| what the fuck", "(?:wtfpl|do what the fuck you want to public license)"),
     "beerware": (" beerware", "beerware"),
     "json": (" json", "json"),
-    "ofl-1.1": (" ofl| open font", f"(?:ofl|(?:sil )?open font license){_V} 1 1"),
+    "ofl-1.1": (" ofl| open font", f"(?:ofl|(?:sil )?open font license){_V}1 1"),
     "ms-pl": (" ms pl| microsoft", "(?:ms pl|microsoft public)"),
     "ms-rl": (" ms rl| microsoft", "(?:ms rl|microsoft reciprocal)"),
     "cc0-1.0": (" cc0| creative commons", "(?:cc0|creative commons zero)(?: 1 0)?"),
@@ -86,13 +92,28 @@ NAMES = {
     "openrail": ("rail| responsible ai", "(?:open ?rail|responsible ai)(?: m)?"),
     "llama": (" llama", "llama(?: \\d)*(?: community)?"),
     "proprietary": (" proprietary| commercial", "(?:proprietary|commercial)"),
+    # After the names with a version, which come first where both fit the same words.
+    "gpl": (" gpl| general public", f"(?:gnu )?{_GPL}"),
+    "lgpl": (" lgpl| library g| lesser g", _LGPL),
+    "agpl": (" agpl| affero", _AGPL),
+    "gfdl": ("fdl| free documentation", _GFDL),
+    "mpl": (" mpl| mozilla", _MPL),
 }
-# The ways to state a license: priority and expression, the name in place of {}.
+# Names that also mean something else: only the word "license" after them makes them a license.
+UNCLEAR = {"mit", "x11", "bsd", "isc", "zlib", "libpng", "curl", "ntp", "openssl", "postgresql", "python-2.0", "php-3.01", "ruby", "perl",
+           "tcl", "json", "llama", "proprietary"}
+# Names with a version that need no other word beside them.
+ALONE = ("gpl-", "lgpl-", "agpl-", "gfdl-", "mpl-", "eupl-", "cddl-")
+_CLOSING = "(?: licen[cs]e|(?<=licen[cs]e))"  # the word may be the last of the name
+# The ways to state a license: priority, expression with the name in place of {}, and the labels it is for.
 FORMS = (
-    (3, "spdx license identifier {}(?: only| or later)?"),
-    (2, "(?:dual |re)?licensed (?:under|with|by) (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?(?: \\d+ \\d+)?(?: international)?"),
-    (2, "(?:released|distributed|published|available|provided|covered|governed) (?:under|by) (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[cs]e)"),
-    (1, "{} licen[cs]e(?: agreement)?(?: \\d+ \\d+)?"),
+    (3, "spdx license identifier {}(?: only| or later)?", NAMES),
+    (2, "(?:dual |re)?licensed (?:under|with|by) (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?(?: \\d+ \\d+)?(?: international)?", NAMES),
+    (2, f"(?:released|distributed|published|available|provided|covered|governed) (?:under|by) (?:the |an? )?(?:terms of (?:the )?)?{{}}{_CLOSING}", NAMES),
+    (2, "(?:(?:released|distributed|published|available|provided|covered|governed) under|(?:covered|governed) by) (?:the |an? )?(?:terms of (?:the )?)?{}",
+     NAMES.keys() - UNCLEAR),
+    (1, "{}", [label for label in NAMES if label.startswith(ALONE)]),
+    (1, f"{{}}{_CLOSING}(?: agreement)?(?: \\d+ \\d+)?", NAMES),
 )
 # Sentences of the license texts themselves, with a keyword.
 TEXTS = (
@@ -122,7 +143,7 @@ def _rules() -> Column:
     """All rules in order, as one constant column."""
     rules = [(label, 0, True, phrase, phrase) for phrase, label in BASE.items()]
     rules += [(label, priority, False, keywords, form.replace("{}", name))
-              for priority, form in FORMS for label, (keywords, name) in NAMES.items()]
+              for priority, form, labels in FORMS for label, (keywords, name) in NAMES.items() if label in labels]
     rules += [(label, 4, False, keyword, text) for label, keyword, text in TEXTS]
     return F.array(*[F.struct(F.lit(i).alias("number"), F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(base).alias("base"),
                               F.array(*map(F.lit, keywords.split("|"))).alias("keywords"), F.lit(f"(?<= )(?:{text})(?= )").alias("pattern"))
@@ -167,7 +188,7 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0)), " "), F.lit(" "))
-    gate = F.lower("text").rlike("|".join(g.replace(" ", r"\W+") for g in GATE))
+    gate = F.lower("text").rlike("|".join(g.replace(" ", r"[\W_]+") for g in GATE))
     found = lambda text: F.flatten(F.transform(
         F.filter(_rules(), lambda r: F.exists(r["keywords"], lambda k: F.contains(text, k))),
         lambda r: F.transform(_places(text, r["pattern"]), lambda s: F.struct(

@@ -27,6 +27,19 @@ def test_statements(spark):
     assert got[7] == got[8] == (0, set(), []) and got[9] == (5, {"mit"}, [(1, "mit"), (3, "mit")])
 
 
+def test_spellings(spark):
+    want = {
+        "Licensed under the GPL v3": "gpl-3.0", "GPLv2": "gpl-2.0", "General Public License v3": "gpl-3.0", "released under the GNU GPL 3": "gpl-3.0",
+        "GNU General Public License (GPL) version 2": "gpl-2.0", "GPL-2.0-only": "gpl-2.0", "distributed under the LGPLv2.1": "lgpl-2.1",
+        "GNU Lesser General Public License v3.0": "lgpl-3.0", "AGPLv3": "agpl-3.0", "MPL v2.0": "mpl-2.0", "Mozilla Public License 2.0": "mpl-2.0",
+        "released under the GPL": "gpl", "licensed under the LGPL": "lgpl", "the MPL license": "mpl", "GNU Lesser General Public Licence": "lgpl",
+        "released under the Mozilla Public License": "mpl", "covered by the GPL": "gpl", "released under Apache 2.0": "apache-2.0",
+        "available under CC BY-SA 4.0": "cc-by-sa", "published by MIT": None, "provided by Apache 2.4": None, "a simple example of GPL gas": None,
+        "released under Ruby": None, "Licensed under GPL 3.0": "gpl-3.0", "licensed under the Mozilla Public License 2.0": "mpl-2.0"}
+    got = found(spark, list(want))
+    assert {text: got[i][1] for i, text in enumerate(want)} == {text: {label} - {None} for text, label in want.items()}
+
+
 def test_base_phrases_match_plain_search(spark):
     rng = random.Random(5)
     texts = [rng.choice(["", " "]).join(rng.choice(["MIT", " license", "Apache", "general ", "public", " ", "-", "é", "x ", "\n"]) for _ in range(n))

@@ -328,11 +328,9 @@ def description_tokens(df: DataFrame) -> DataFrame:
                                             lambda t: t != "").alias("tokens"))
 
 
-def fit_word_vocabulary(train: DataFrame, min_df: int = 2) -> DataFrame:
-    """(term): non-numeric description tokens found in at least ``min_df`` training listings."""
-    toks = description_tokens(train).select("listing_id", F.explode("tokens").alias("term")).distinct()
-    return (toks.filter(~F.col("term").rlike(_NUMERIC_TOKEN)).groupBy("term")
-                .agg(F.count(F.lit(1)).alias("_df")).filter(F.col("_df") >= min_df).select("term"))
+def fit_word_vocabulary(train: DataFrame) -> DataFrame:
+    """(term): all non-numeric description tokens of the training listings."""
+    return description_tokens(train).select(F.explode("tokens").alias("term")).filter(~F.col("term").rlike(_NUMERIC_TOKEN)).distinct()
 
 
 def number_weights(df: DataFrame, vocab: DataFrame) -> DataFrame:

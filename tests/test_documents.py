@@ -157,3 +157,11 @@ def test_quality_model_beats_constant_on_holdout(spark, sf_dir):
     assert scores.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held)
     assert auc >= 0.5
+
+
+def test_quality_model_learns_from_words_of_single_documents(spark, tmp_path):
+    spark.range(60).selectExpr("id AS doc_id", "concat('word', id) AS text").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.range(60).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    found = docs.document_quality_model(spark, str(tmp_path)).groupBy((F.col("doc_id") % 2).alias("good")).agg(F.avg("probability").alias("p"))
+    means = {r.good: r.p for r in found.collect()}
+    assert means[1] > means[0] + 0.2

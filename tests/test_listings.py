@@ -187,7 +187,7 @@ def test_number_weighted_terms_twin(spark, odd_dir):
         for t in set(_clean(row.item_description).split()):
             if not num.match(t):
                 df_count[t] = df_count.get(t, 0) + 1
-    vocab = {t for t, c in df_count.items() if c >= 2}
+    vocab = set(df_count)
     want = {}
     for row in raw.itertuples(index=False):
         pending, done = None, {}

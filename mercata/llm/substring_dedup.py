@@ -1,11 +1,11 @@
-"""Remove word passages that earlier documents hold too, with prefix-partitioned suffix trees.
+"""Remove word passages that earlier documents hold too, by sorting their suffixes in prefix ranges.
 
 The suffixes of a corpus are split by variable-length prefixes into groups that
 fit a task's memory: Spark samples the suffixes and cuts their sorted order
 where the groups have equal size, so a frequent prefix gets a longer dividing
-prefix than a rare one. Inside a group the sorted suffixes with the common prefix
-lengths of neighbours are the suffix tree; an internal node at least a window deep
-is a repeat. Suffixes that cannot repeat are left out beforehand (:mod:`.repeats`).
+prefix than a rare one. Suffixes are cut to the length of a window, and inside a group
+equal ones stand side by side: these are the repeats. No suffix tree is built, as its deeper
+nodes would not change which words go. Suffixes that cannot repeat are left out beforehand (:mod:`.repeats`).
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ def _words(text: bytes) -> Stretches:
 
 
 def _repeats_of_groups(batches, words: int):
-    """Suffixes below a node ``words`` deep whose smallest document is another one.
+    """Suffixes whose first ``words`` words also start in a smaller document.
 
-    Rows come sorted by suffix, then document. Only the last node is kept between batches.
+    Rows come sorted by suffix, then document. Only the last suffix is kept between batches.
     """
     last, first = None, None
     for batch in batches:

@@ -17,6 +17,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from ..session import output_dir
 from ..sources.tables import table
 
-BATCH_BYTES = 8 << 20  # of text that a task aligns at once
+BATCH_BYTES = 2 << 20  # of text that a task aligns at once
 _LINKS = "id bigint, n_a bigint, n_b bigint, n_groups bigint, links array<int>, groups_sha256 string"
 # First bytes of a stretch that are surely no white space: visible ASCII, and all but the four lead bytes of Unicode's spaces.
 _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xF5)]) & ~np.isin(np.arange(256), [0xE1, 0xE2, 0xE3])
@@ -92,23 +93,23 @@ def possible_links(a: dict[int, bytes], b: dict[int, bytes]) -> tuple[np.ndarray
 class Aligner:
     """Two tokenizers, with what their vocabularies tell of tokens and links."""
 
-    def __init__(self, definition: str, model: bytes, same: np.ndarray, others: np.ndarray):
+    def __init__(self, definition: str, model: bytes, bytes_a: pa.Array, bytes_b: pa.Array, same: np.ndarray, others: np.ndarray):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
         self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True  # their strings inside a text are text
-        tokens_a, tokens_b = byte_level_vocabulary(definition), piece_vocabulary(model)
-        self.bytes_a, self.bytes_b = (pa.array([t.get(i, b"") for i in range(max(t) + 1)], pa.binary()) for t in (tokens_a, tokens_b))
+        self.bytes_a, self.bytes_b = bytes_a, bytes_b  # by id
         self.same, self.codes = same, others[:, 0] << 32 | others[:, 1]
         # "12," "12|" and "7," "7;": an id inside a group, or at the end of its side.
         self.names = pa.array([f"{i}{end}" for end in ",|;" for i in range(max(len(self.bytes_a), len(self.bytes_b)))], pa.large_string())
 
     def encode(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of both tokenizers, with the number of ids of each stretch. Every stretch begins with a space, which the second adds."""
-        a = [found.ids for found in self.a.encode_batch(stretches, add_special_tokens=False)]
+        a = [found.ids for at in range(0, len(stretches), 2000)  # what else comes with the ids takes much memory
+             for found in self.a.encode_batch(stretches[at:at + 2000], add_special_tokens=False)]
         b = self.b.encode([s[1:] for s in stretches], num_threads=1)
-        flat = lambda ids: np.fromiter((i for own in ids for i in own), np.int64)
+        flat = lambda ids: np.fromiter(chain.from_iterable(ids), np.int64)
         return flat(a), np.array([len(x) for x in a], np.int64), flat(b), np.array([len(x) for x in b], np.int64)
 
     def align(self, stretches: pa.Array) -> dict[str, np.ndarray | pa.Array]:
@@ -209,8 +210,10 @@ def align_tokens(docs: DataFrame, byte_bpe: str | None = None, pieces: str | Non
         definition = file.read()
     with open(pieces or os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    same, others = possible_links(byte_level_vocabulary(definition), piece_vocabulary(model))
-    shared = spark.sparkContext.broadcast((definition, model, same, others))  # as large as the vocabularies make it, whatever the texts
+    tokens = byte_level_vocabulary(definition), piece_vocabulary(model)
+    same, others = possible_links(*tokens)
+    by_id = [pa.array([t.get(i, b"") for i in range(max(t) + 1)], pa.binary()) for t in tokens]
+    shared = spark.sparkContext.broadcast((definition, model, *by_id, same, others))  # as large as the vocabularies make it, whatever the texts
 
     def scan(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
@@ -227,7 +230,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str | None = None, pieces: str | Non
     aligned = spark.read.parquet(path)
 
     def count(batches):
-        _, _, same, others = shared.value
+        same, others = shared.value[-2:]
         regular, irregular = np.zeros(len(same), np.int64), np.zeros(len(others), np.int64)
         for batch in batches:
             links = batch.column(0).flatten().to_numpy(False)

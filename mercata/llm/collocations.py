@@ -21,7 +21,7 @@ from ..operators.ranking import top_k_per_group
 from ..session import output_dir
 from ..sources.tables import table
 
-BATCH_BYTES = 16 << 20  # of text whose phrases a task counts together
+BATCH_BYTES = 5 << 20  # of text whose phrases a task counts together
 FILTER_BITS = 27  # a filter of frequent phrases has 2**27 bits, 16 MB, whatever their number
 _CUT = "."  # stands for every sign that ends a piece
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _CUT.encode() * 9)
@@ -87,7 +87,9 @@ def _counted(relation: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), words.spelled(own, length),
                                                   pa.array(found[at:at + 100_000])], names=["lang", "phrase", "a"])
 
-    return relation.mapInArrow(count, "lang string, phrase string, a bigint").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    # Each batch has a phrase once already, so tasks need no further sums before the shuffle.
+    return (relation.mapInArrow(count, "lang string, phrase string, a bigint").repartition("lang", "phrase")
+            .groupBy("lang", "phrase").agg(F.sum("a").alias("a")))
 
 
 def _filter(frequent: DataFrame) -> np.ndarray:

@@ -8,15 +8,15 @@ keeps one of each.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import TWO_POW_32, seeded_hash, sha224_code
-from ..operators import metrics, profile
-from ..operators.ranking import global_positions, top_k
+from ..operators import interactions, metrics, profile, screening
+from ..operators.ranking import global_positions, top_k, top_k_per_group
 from ..operators.scalars import with_scalars
 from ..operators.text import WHITESPACE
 from ..session import output_dir
@@ -327,6 +327,64 @@ def click_fold_scores(spark: SparkSession, tables_dir: str, folds: int = 5) -> D
     return parts
 
 
+def fit_interaction_models(train: DataFrame) -> tuple[float, DataFrame, LogisticRegressionModel]:
+    """Vectors of all field values, and a logistic model of the clicks on vectors and interactions.
+
+    Both are saved in one new folder.
+    """
+    dealt, values = interactions.deal(train, "impression_id", SPARSE_FIELDS, ["click"])
+    constant, factors = interactions.fit_factors(dealt, values, SPARSE_FIELDS, "click")
+    seen = interactions.factor_features(dealt, values, SPARSE_FIELDS, constant, factors, "impression_id", ["click"])
+    second = LogisticRegression(regParam=0.01, maxIter=50).fit(interaction_vectors(seen).withColumn("label", F.col("click").cast("double")))
+    path = output_dir(train.sparkSession, "click_interaction_model")
+    factors.withColumn("constant", F.lit(constant)).write.parquet(f"{path}/factors")
+    second.write().save(f"{path}/second")
+    return constant, factors, second
+
+
+def interaction_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.concat("vectors", "interactions")))
+
+
+def click_interaction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn a vector for every value of 21 fields on days 21–29; click probabilities for day 30 from
+    the vectors' inner products, and from a second model on vectors and products."""
+    log = impressions(spark, tables_dir)
+    constant, factors, second = fit_interaction_models(_training(log))
+    dealt, values = interactions.deal(_test(log), "impression_id", SPARSE_FIELDS)
+    rows = interactions.factor_features(dealt, values, SPARSE_FIELDS, constant, factors, "impression_id")
+    return second.transform(interaction_vectors(rows)).select(
+        "impression_id", "interactions", "first_probability", vector_to_array("probability")[1].alias("probability"))
+
+
+# --- small models of two columns each ----------------------------------------------
+
+LOG_COLUMNS = sorted(["hour", *SPARSE_FIELDS])
+STRONG_COLUMN = "device_conn_type"
+KEPT_PAIRS = 7
+
+
+def click_pair_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A click model for each pair of columns, fitted on days 21–29; its signed R per hour of day 30,
+    how many hours it wins, and whether it is among the seven that win most."""
+    log = impressions(spark, tables_dir).withColumn("day", day_of(F.col("hour"))).where(F.col("day").between(TRAIN_DAYS[0], TEST_DAY))
+    rewards = screening.pair_rewards(log, "impression_id", "click", LOG_COLUMNS, F.when(F.col("day") == TEST_DAY, F.col("hour")))
+    names = ["column_a", "column_b"]
+    won = top_k_per_group(rewards.where("signed_r IS NOT NULL"), ["hour"], [F.col("signed_r").desc(), *map(F.col, names)], 1)
+    pairs = (rewards.groupBy(*names).agg(F.avg("signed_r").alias("mean_signed_r"))
+             .join(won.groupBy(*names).agg(F.count(F.lit(1)).cast("int").alias("hours_won")), names, "left").fillna(0, ["hours_won"]))
+    # One row for each of 231 pairs, so a single task can rank them.
+    place = F.row_number().over(Window.orderBy(F.col("hours_won").desc(), F.col("mean_signed_r").desc(), *names))
+    return pairs.select(*names, "mean_signed_r", "hours_won", (place <= KEPT_PAIRS).alias("kept"))
+
+
+def click_feature_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each column predicts clicks beside the connection type: mean area under the ROC curve over four folds."""
+    features = [c for c in LOG_COLUMNS if c != STRONG_COLUMN]
+    areas = screening.feature_areas(impressions(spark, tables_dir), "impression_id", "click", features, STRONG_COLUMN)
+    return areas.withColumn("rank", F.row_number().over(Window.orderBy(F.col("auc").desc(), "feature")))
+
+
 # --- several click models: per-hour winners and a gated ensemble ------------------
 
 RATE_MODELS = ["site_id", "app_id", "device_model", "banner_pos", "c14", "c18"]

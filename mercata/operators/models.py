@@ -17,7 +17,7 @@ from pyspark.ml.classification import (FMClassifier, GBTClassifier, LogisticRegr
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,25 +132,41 @@ def out_of_fold(df: DataFrame, key: str, learners: Mapping[str, Estimator], k: i
     return out
 
 
-def nonnegative_blend(preds: DataFrame, cols: Sequence[str], label: str = "label", alpha: float = 1e-4,
-                      iters: int = 500) -> np.ndarray:
-    """Non-negative ridge-like weights minimising squared error of Σ w·pred.
+def nonnegative_blend(preds: DataFrame, cols: Sequence[str], label: str = "label", penalty: float = 1e-4) -> tuple[float, np.ndarray]:
+    """Constant c and weights w >= 0 that minimise half the mean of (label - c - Σ w·pred)², plus ``penalty`` · Σ w.
 
-    The learners × learners Gram matrix and the learner–label products come
-    from one aggregate; the small non-negative least-squares problem is then
-    solved by projected gradient on the driver.
+    One aggregate yields the means and covariances of predictions and label; the weights are then
+    improved one after the other, each to its best value, until none moves.
     """
-    agg = preds.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{a}__{b}") for a in cols for b in cols],
-                    *[F.sum(F.col(a) * F.col(label)).alias(f"{a}__y") for a in cols],
-                    F.count(F.lit(1)).alias("_n")).first()
-    n = float(agg["_n"])
-    g = np.array([[agg[f"{a}__{b}"] for b in cols] for a in cols]) / n + alpha * np.eye(len(cols))
-    c = np.array([agg[f"{a}__y"] for a in cols]) / n
-    w = np.full(len(cols), 1.0 / len(cols))
-    step = 1.0 / max(np.linalg.eigvalsh(g).max(), 1e-12)
-    for _ in range(iters):
-        w = np.maximum(0.0, w - step * (g @ w - c))
-    return w
+    every = [*cols, label]
+    pairs = [(a, b) for i, a in enumerate(every) for b in every[i:]]
+    sums = preds.agg(*[F.avg(c) for c in every], *[F.covar_pop(a, b) for a, b in pairs]).first()
+    mean = np.array(sums[:len(every)], float)
+    spread = np.zeros((len(every), len(every)))
+    for (a, b), value in zip(pairs, sums[len(every):]):
+        spread[every.index(a), every.index(b)] = spread[every.index(b), every.index(a)] = value
+    gram, target = spread[:-1, :-1], spread[:-1, -1]
+    w, moved = np.zeros(len(cols)), 1.0
+    while moved > 1e-12:
+        before = w.copy()
+        for k in np.flatnonzero(gram.diagonal() > 0):
+            w[k] = max(0.0, w[k] + (target[k] - gram[k] @ w - penalty) / gram[k, k])
+        moved = np.abs(w - before).max(initial=0.0)
+    return float(mean[-1] - mean[:-1] @ w), w
+
+
+def fit_huber(df: DataFrame, learner: LinearRegression, threshold: float = 1.0, rounds: int = 4) -> LinearRegressionModel:
+    """``learner`` fitted with Huber loss: errors beyond ``threshold`` count by their size, not its square.
+
+    Each round fits least squares with weights that turn the squares of the last round's large errors into their size.
+    """
+    features, label = learner.getFeaturesCol(), learner.getLabelCol()
+    model = learner.fit(df)
+    for _ in range(rounds):
+        error = F.abs(F.col("prediction") - F.col(label))
+        weighted = model.transform(df).select(features, label, F.when(error > threshold, threshold / error).otherwise(1.0).alias("huber_weight"))
+        model = learner.copy({learner.weightCol: "huber_weight"}).fit(weighted)
+    return model
 
 
 def blend(train: DataFrame, key: str, learners: Mapping[str, Estimator], meta: Estimator,

@@ -8,7 +8,6 @@ large group over many tasks.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -18,9 +17,10 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import is_holdout, seeded_hash, sha224_code
 from ..operators import graph
+from ..operators.cf import neighbour_lists
 from ..operators.dedupe import latest_by_key
 from ..operators.pairs import pairs_within_groups
-from ..operators.ranking import global_positions
+from ..operators.ranking import global_positions, top_k_per_group
 from ..operators.scalars import with_scalars
 from ..operators.text import WHITESPACE
 from ..session import checkpoint_dir, output_dir
@@ -29,6 +29,7 @@ from .common import upsert
 
 PROFILE_COLUMNS = ["locale", "birth_year", "gender", "join_month", "country", "timezone"]
 MIN_GROUP = 3
+NEIGHBOURS, MEETUPS_LISTED = 40, 10
 WORD_COUNTS = 100  # length of a meetup's word_counts
 GAMMA, ALPHA, Q_ROUNDS = 0.9, 0.5, 50
 REPLAY_CAPACITY, REPLAY_DRAWS = 1000, 256
@@ -171,6 +172,18 @@ def member_profile_similarity(spark: SparkSession, tables_dir: str) -> DataFrame
     return profile_similarity(member_profiles(spark, tables_dir), cooccurring_member_pairs(spark, tables_dir))
 
 
+def meetup_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every member the ten unanswered meetups that the 40 members with the most similar profiles liked most."""
+    sims = member_profile_similarity(spark, tables_dir).withColumn("sim", F.round("sim", 9)).where("sim > 0")
+    near = neighbour_lists(sims, "user_a", "user_b", NEIGHBOURS)
+    answered = interactions(_responses(spark, tables_dir)).select("user_id", "event_id", "score")
+    liked = answered.where("score != 0").join(table(spark, tables_dir, "meetups").select("event_id"), "event_id", "left_semi")
+    scored = (near.join(liked, near["neighbour"] == liked["user_id"]).groupBy(F.col("id").alias("user_id"), "event_id")
+              .agg(F.round(F.sum(F.col("sim") * F.col("score")), 9).alias("score")).where("score > 0")
+              .join(answered, ["user_id", "event_id"], "left_anti"))
+    return top_k_per_group(scored, ["user_id"], [F.col("score").desc(), F.col("event_id")], MEETUPS_LISTED).select("user_id", "rank", "event_id", "score")
+
+
 def event_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event pairs answered by one member, among members who answered three or more events."""
     pairs = cooccurring_pairs(_responses(spark, tables_dir), "user_id", "event_id")
@@ -439,33 +452,22 @@ def transitions(events: DataFrame) -> DataFrame:
 def action_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Q values and the greedy action per state, from logged transitions.
 
-    The transitions are aggregated by (state, action, reward, next_state) on
-    Spark; that table has at most states² × actions × 3 rows, so the fifty
-    value-iteration rounds run on it in NumPy at the driver.
+    Equal transitions are counted once; each round then joins them with the best value of
+    their next state, sums them per state and action, and writes the new values down.
     """
-    t = transitions(table(spark, tables_dir, "events"))
-    agg = t.groupBy("state", "action", "reward", "next_state", "terminal").agg(F.count(F.lit(1)).alias("n"))
-    rows = agg.limit(1_000_001).collect()
-    if len(rows) > 1_000_000:
-        raise ValueError("too many distinct transitions for in-memory value iteration")
-    keys = sorted({(r.state, r.action) for r in rows})
-    index = {k: i for i, k in enumerate(keys)}
-    by_state: dict[str, list[int]] = {}
-    for (s, a), i in index.items():
-        by_state.setdefault(s, []).append(i)
-    total = np.zeros(len(keys))
-    for r in rows:
-        total[index[(r.state, r.action)]] += r.n
-    q = np.zeros(len(keys))
+    checkpoint_dir(spark)
+    key = ["state", "action"]
+    counts = (transitions(table(spark, tables_dir, "events")).groupBy(*key, "reward", "next_state", "terminal")
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    values = counts.select(*key).distinct().withColumn("q", F.lit(0.0)).checkpoint()
     for _ in range(Q_ROUNDS):
-        target = np.zeros(len(keys))
-        for r in rows:
-            nxt = 0.0 if r.terminal or r.next_state not in by_state else max(q[j] for j in by_state[r.next_state])
-            target[index[(r.state, r.action)]] += r.n * (r.reward + (0.0 if r.terminal else GAMMA * nxt))
-        q = q + ALPHA * (target / total - q)
-    best = {s: min(idx, key=lambda j: (-q[j], keys[j][1])) for s, idx in by_state.items()}
-    out = [(s, int(a), float(q[i]), best[s] == i) for (s, a), i in index.items()]
-    return spark.createDataFrame(out, "state string, action int, q double, greedy boolean")
+        best = values.groupBy(F.col("state").alias("next_state")).agg(F.max("q").alias("best"))
+        later = F.when(F.col("terminal"), 0.0).otherwise(GAMMA * F.coalesce("best", F.lit(0.0)))
+        targets = (counts.join(best, "next_state", "left").groupBy(*key)
+                   .agg((F.sum(F.col("n") * (F.col("reward") + later)) / F.sum("n")).alias("target")))
+        values = values.join(targets, key).select(*key, (F.col("q") + ALPHA * (F.col("target") - F.col("q"))).alias("q")).checkpoint()
+    first = F.row_number().over(Window.partitionBy("state").orderBy(F.col("q").desc(), "action"))
+    return values.select(*key, "q", (first == 1).alias("greedy"))
 
 
 def replay_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType, StructField,
                                StructType)
 
 from ..operators import timeseries as ts
 from ..session import checkpoint_dir, output_dir
+from ..sources.files import write_delimited
 from ..sources.tables import table
 from .common import publish
 
@@ -22,6 +24,10 @@ PANEL_END = dt.date(2017, 8, 15)
 FIRST_ANCHOR = dt.date(2017, 5, 31)
 N_ANCHORS = 6
 FORECAST_ANCHOR = dt.date(2017, 7, 31)
+CHECK_ANCHOR, FUTURE_ANCHOR = dt.date(2017, 7, 26), dt.date(2017, 8, 16)
+# The features of a row of the rolling dataset, in order.
+FEATURE_NAMES = ["day_1", *(f"mean_{n}" for n in ts.TRAILING_SPANS), *(f"promo_{n}" for n in ts.PROMO_SPANS),
+                 *(f"mean_{w}_{i}" for w in ts.WEEKDAY_WEEKS for i in range(7)), *(f"ahead_{h}" for h in range(ts.HORIZON))]
 
 # The declared layout of the raw daily sales table.
 SALES_SCHEMA = StructType([
@@ -134,6 +140,23 @@ def finalize_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def predict_days(train: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
+    """(keys, anchor, horizon, log_pred) from one weighted linear regressor per day ahead, each saved in ``folder``."""
+    parts = []
+    for h in range(ts.HORIZON):
+        data = train.select("features", "weight", F.col("targets")[h].alias("label"))
+        model = LinearRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                                 regParam=0.01, elasticNetParam=0.0, solver="normal").fit(data)
+        model.write().save(f"{folder}/h{h:02d}")
+        parts.append(model.transform(rows).select(*KEYS, "anchor", F.lit(h).alias("horizon"), F.col("prediction").alias("log_pred")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _model_rows(spark: SparkSession, tables_dir: str, anchors: list[dt.date]) -> DataFrame:
+    rows = rolling_dataset(spark, tables_dir, anchors)
+    return rows.select(*KEYS, "anchor", array_to_vector("features").alias("features"), "targets", "weight").checkpoint()
+
+
 def forecast_horizons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One weighted linear regressor per day ahead, trained on the weekly anchors.
 
@@ -141,23 +164,59 @@ def forecast_horizons(spark: SparkSession, tables_dir: str) -> DataFrame:
     all sixteen.
     """
     checkpoint_dir(spark)
-    train = rolling_dataset(spark, tables_dir, _anchors()) \
-        .select(*KEYS, array_to_vector("features").alias("features"), "targets", "weight").checkpoint()
-    test = rolling_dataset(spark, tables_dir, [FORECAST_ANCHOR]) \
-        .select(*KEYS, array_to_vector("features").alias("features")).checkpoint()
-    base = output_dir(spark, "sales_horizon_models")
-    parts = []
-    for h in range(ts.HORIZON):
-        data = train.select("features", "weight", F.col("targets")[h].alias("label"))
-        model = LinearRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                 regParam=0.01, elasticNetParam=0.0, solver="normal").fit(data)
-        model.write().save(f"{base}/h{h:02d}")
-        parts.append(model.transform(test).select(*KEYS, F.lit(h).alias("horizon"),
-                                                  F.col("prediction").alias("log_pred")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    train, test = (_model_rows(spark, tables_dir, anchors) for anchors in (_anchors(), [FORECAST_ANCHOR]))
+    return predict_days(train, test, output_dir(spark, "sales_horizon_models")).drop("anchor")
+
+
+def forecast_error(forecast: DataFrame, rows: DataFrame) -> DataFrame:
+    """``forecast`` and ``last_weeks``: weighted mean squared log errors of a dated forecast, and of repeating
+    the mean of the last 14 days, over the 16 days from the anchor of each of ``rows``."""
+    days = rows.select(*KEYS, "anchor", "weight", F.col("features")[FEATURE_NAMES.index("mean_14")].alias("mean_14"),
+                       F.posexplode("targets").alias("horizon", "log_sales"))
+    held = days.withColumn("date", F.date_add("anchor", F.col("horizon"))).join(forecast, [*KEYS, "date"])
+    error = lambda guess: F.sum(F.col("weight") * F.pow(guess - F.col("log_sales"), 2)) / F.sum("weight")
+    return held.agg(error(F.log1p("unit_sales")).alias("forecast"), error(F.col("mean_14")).alias("last_weeks"))
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit sales of the 16 days after the data ends, and of 16 known days that the models haven't seen.
+
+    Writes the error on the known days, and the future days as a delimited file, into one new folder.
+    """
+    checkpoint_dir(spark)
+    folder = output_dir(spark, "sales_forecast")
+    train, asked = (_model_rows(spark, tables_dir, anchors) for anchors in (_anchors(), [CHECK_ANCHOR, FUTURE_ANCHOR]))
+    units = F.least(F.lit(1000.0), F.greatest(F.lit(0.0), F.expm1("log_pred")))
+    (predict_days(train, asked, f"{folder}/models")
+     .select(*KEYS, F.date_add("anchor", F.col("horizon")).alias("date"), units.alias("unit_sales")).write.parquet(f"{folder}/days"))
+    days = spark.read.parquet(f"{folder}/days")
+    check = rolling_dataset(spark, tables_dir, [CHECK_ANCHOR])
+    forecast_error(days.where(F.col("date") < FUTURE_ANCHOR), check).write.option("header", True).csv(f"{folder}/error")
+    future = days.where(F.col("date") >= FUTURE_ANCHOR).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+    write_delimited(future, f"{folder}/future", [*KEYS, "date", "unit_sales"], decimals=4)
+    return days
+
+
+def tree_importances(rows: DataFrame, names: list[str], kept: int = 10) -> DataFrame:
+    """How much each feature matters to boosted trees and to a forest, and whether both rank it among their ``kept`` best.
+
+    ``rows`` hold ``features`` (in the order of ``names``), ``label`` and ``weight``.
+    """
+    learners = {"boosted": GBTRegressor(maxIter=20, maxDepth=4, weightCol="weight", seed=42),
+                "forest": RandomForestRegressor(numTrees=40, maxDepth=7, weightCol="weight", seed=42)}
+    found = [(name, model, float(value), place) for model, learner in learners.items()
+             for place, (name, value) in enumerate(zip(names, learner.fit(rows).featureImportances.toArray()))]
+    # A row for each feature and model: a table of fixed size.
+    ranked = (rows.sparkSession.createDataFrame(found, "feature string, model string, importance double, place int")
+              .withColumn("rank", F.row_number().over(Window.partitionBy("model").orderBy(F.col("importance").desc(), "place"))))
+    return ranked.select("feature", "model", "importance", "rank", (F.max("rank").over(Window.partitionBy("feature")) <= kept).alias("kept"))
+
+
+def sales_consensus_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of forty sales features for the next day's sales, and those that boosted trees and a forest agree on."""
+    checkpoint_dir(spark)
+    rows = rolling_dataset(spark, tables_dir, _anchors())
+    return tree_importances(rows.select(array_to_vector("features").alias("features"), F.col("targets")[0].alias("label"), "weight").checkpoint(), FEATURE_NAMES)
 
 
 def skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import output_dir
 from ..sources.tables import table
 
 BLANKS = " \t\n\x0b\x0c\r"  # stripped from both ends of a line
@@ -22,15 +23,19 @@ _OWNER = ["id", "copy"]  # a document: its id and the hash of its text
 
 
 def _occurrences(texts: DataFrame, min_chars: int) -> DataFrame:
-    """Lines by hash, document and position; ``first`` marks a document's first line with that hash."""
+    """The hash, document and position of every line whose key is long enough."""
     plain = F.split(F.translate("text", ascii_uppercase, ascii_lowercase), "\n")
     keys = F.transform(plain, lambda line: F.btrim(line, F.lit(BLANKS)))
-    lines = (texts.select(*_OWNER, F.posexplode(keys).alias("line", "key"))
+    return (texts.select(*_OWNER, F.posexplode(keys).alias("line", "key"))
              .where(F.char_length("key") >= min_chars)
              .select(F.xxhash64("key").alias("high"), F.hash("key").alias("low"), *_OWNER, "line"))
-    ordered = (lines.repartitionByRange(*_LINE, *_OWNER).sortWithinPartitions(*_LINE, *_OWNER, "line"))
+
+
+def _first_in_document(lines: DataFrame) -> DataFrame:
+    """The first line with its hash in every document, met in order of hash, document and position."""
+    ordered = lines.repartitionByRange(*_LINE, *_OWNER).sortWithinPartitions(*_LINE, *_OWNER, "line")
     place = F.row_number().over(Window.partitionBy(*_LINE, *_OWNER).orderBy("line"))
-    return ordered.withColumn("first", place == 1)
+    return ordered.withColumn("place", place).where("place = 1").drop("place")
 
 
 def _runs(dropped: DataFrame) -> DataFrame:
@@ -55,10 +60,14 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1, k
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("copy", F.xxhash64("text"))
     lines = _occurrences(texts, min_chars)
-    common = (lines.where("first").groupBy(*_LINE)
+    common = (_first_in_document(lines).groupBy(*_LINE)
               .agg(F.count(F.lit(1)).alias("documents"), *[F.min(F.struct(*_OWNER, "line")).alias("kept")] * keep_first)
               .where(F.col("documents") >= min_documents).drop("documents"))
-    dropped = lines.join(common, _LINE)
+    # Written down, the common lines have a known size: Spark sends them to every task if they are few, and
+    # otherwise splits the rows of a very common line over several tasks.
+    path = output_dir(docs.sparkSession, "common-lines")
+    common.write.parquet(path)
+    dropped = lines.join(docs.sparkSession.read.parquet(path), _LINE)
     if keep_first:
         dropped = dropped.where(~F.struct(*_OWNER, "line").eqNullSafe(F.col("kept")))
     runs = _runs(dropped).withColumnsRenamed({"id": "same_id", "copy": "same_copy"})

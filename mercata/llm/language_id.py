@@ -12,7 +12,6 @@ stretch at a time, so that a very long text parses like many short ones.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +21,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from ..operators.ranking import top_k_per_group
 from ..sources.tables import table
+from .worker_memory import kept
 
 STRETCH = 256
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _automaton(text: str) -> list[dict[str, int]]:
@@ -103,12 +102,6 @@ class Parser:
         return out
 
 
-@lru_cache(maxsize=2)
-def parser_of(samples: tuple[tuple[str, str], ...]) -> Parser:
-    """Built once in each worker."""
-    return Parser(samples)
-
-
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           documents: int = 60, chars: int = 40_000) -> tuple[tuple[str, str], ...]:
     """A sample of normalised text for each language of the labelled ``docs``, sorted by language.
@@ -141,11 +134,11 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], id_col: str
     def scan(batches):
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            some = [i for i, t in enumerate(texts) if samples and t and _LETTER.search(t)]
+            some = [i for i, t in enumerate(texts) if samples and t and any(map(str.isalpha, t))]
             names, scores = ["und"] * len(texts), np.zeros(len(texts))
             for at in range(0, len(some), 500):
                 part = some[at:at + 500]
-                costs = parser_of(samples).costs([texts[i] for i in part])
+                costs = kept(Parser, samples).costs([texts[i] for i in part])
                 best = costs.argmin(axis=1)
                 for i, b in zip(part, best):
                     names[i] = samples[b][0]

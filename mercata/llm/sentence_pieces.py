@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.tables import table
+from .worker_memory import kept
 
 WORDS_HELD = 600_000  # segmented words kept in a worker's memory; only speed depends on it
 TOGETHER = 4096  # words whose scores are found together
@@ -191,12 +192,6 @@ class Pieces:
         return self._bytes(ids)[1:].decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def coder_of(plain: tuple, byte_ids: tuple, best: int) -> Pieces:
-    """One coder in each worker, with the words it has met."""
-    return Pieces(plain, byte_ids, best)
-
-
 def load_pieces(path: str) -> tuple[tuple[tuple[str, float, int], ...], tuple[int, ...]]:
     """The pieces of a SentencePiece model file, a space for its word mark, and the ids of its byte pieces."""
     from sentencepiece import SentencePieceProcessor
@@ -228,7 +223,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, id_col: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast((plain, in_bytes))  # the vocabulary, of fixed size
 
     def scan(batches):
-        coder = coder_of(*shared.value, best)
+        coder = kept(Pieces, *shared.value, best)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for at in range(0, len(texts), 500):
@@ -253,7 +248,7 @@ def decode_texts(encoded: DataFrame, model: str | None = None, id_col: str = "do
     shared = encoded.sparkSession.sparkContext.broadcast((plain, in_bytes))
 
     def scan(batches):
-        coder = coder_of(*shared.value, 1)
+        coder = kept(Pieces, *shared.value, 1)
         for batch in batches:
             texts = [None if ids is None else coder.decode(ids) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["id", "text"])

@@ -3,6 +3,7 @@
 import random
 
 from mercata.llm.language_id import Parser, _automaton, document_languages, identify, learn, normalise
+from mercata.llm.worker_memory import kept
 
 
 def test_automaton_accepts_substrings_only():
@@ -42,8 +43,15 @@ def test_accuracy_on_held_out_documents(spark, sf_dir):
 def test_odd_rows(spark):
     schema = "doc_id bigint, text string, lang string, id string"
     docs = spark.createDataFrame([(1, "the cat and the dog", "en", None), (2, "der Hund und die Katze", "de", None),
-                                  (3, None, "de", None), (4, " 12 !", None, None), (None, "the dog", None, None), (5, "日本" * 9000, None, None)], schema)
+                                  (3, None, "de", None), (4, " 12 !", None, None), (None, "the dog", None, None), (5, "日本" * 9000, None, None),
+                                  (6, "½ ² ①", None, None)], schema)
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify(docs, learn(docs)).collect()}
-    assert got[1][0] == "en" and got[2][0] == "de" and got[None][0] == "en" and got[3] == got[4] == ("und", 0)
+    assert got[1][0] == "en" and got[2][0] == "de" and got[None][0] == "en" and got[3] == got[4] == got[6] == ("und", 0)
     assert got[5][0] in ("en", "de")
     assert {r.lang_pred for r in identify(docs, learn(docs.limit(0))).collect()} == {"und"}
+
+
+def test_workers_keep_one_thing():
+    built = []
+    make = lambda name: built.append(name) or name
+    assert [kept(make, name) for name in "aabab"] == list("aabab") and built == list("abab")

@@ -250,7 +250,7 @@ def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of every document align, and how many of its links are the most frequent ones of their second id."""
     documents, counts = align_tokens(table(spark, tables_dir, "documents"))
     best = counts.groupBy("b").agg(F.max("count").alias("most"))
-    # Both vocabularies together allow some 600,000 links, so their counts fit everywhere.
+    # Both vocabularies together allow some 350,000 links, so their counts fit everywhere.
     known = counts.join(best, "b").select("link", "count", (F.col("count") == F.col("most")).alias("best")).toPandas()
     totals, leads = np.zeros((2, int(known["link"].max()) + 1 if len(known) else 0), np.int64)
     totals[known["link"]], leads[known["link"]] = known["count"], known["best"]

@@ -56,7 +56,7 @@ def test_cross_validation_and_ensembles(spark, regression):
     fe = models.fold_ensemble(regression, regression, "id", LinearRegression(), 3)
     assert fe.count() == regression.count()
     oof = models.out_of_fold(regression, "id", {"lin": LinearRegression(), "rf": RandomForestRegressor(numTrees=10)}, 3)
-    w = models.nonnegative_blend(oof, ["lin", "rf"])
+    _, w = models.nonnegative_blend(oof, ["lin", "rf"])
     assert (w >= 0).all() and w[0] > w[1]
     bases, meta = models.blend(regression, "id", {"lin": LinearRegression(), "rf": RandomForestRegressor(numTrees=5)},
                                LinearRegression())

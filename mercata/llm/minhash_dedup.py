@@ -8,8 +8,9 @@ smallest values. Two documents with similarity s share about s * k of them.
    the lists of its rarest values: it leaves out as many frequent ones as a similar
    document must share anyway, so passages that half the corpus holds make no list.
 3. Every class is compared with the first of each of its lists. Where a list then still
-   holds several components, lists of its members' rarest shingles, now of the whole
-   sets, show which ones can be similar at all, and these are compared.
+   holds several components, lists are made of its members' rarest shingles, now of the
+   whole sets. A shingle's place in two sets and the bitmaps of their sketches limit what the
+   sets can share, so that only pairs within these limits are compared.
 4. A comparison estimates the similarity from the sketch of the union, and
    confirms it on the full shingle sets.
 """
@@ -30,6 +31,7 @@ from .stretches import Stretches, word_bounds, word_codes
 
 KEEP = 192  # values of a sketch, used to estimate a similarity; smaller sets are held whole
 LISTED = 32  # of these, the values that lists are made of
+BITS = 1024  # of a sketch's bitmap
 # At similarity 0.75 a pair shares fewer of its listed values than this about once in 200,000 pairs,
 SHARED = 0.375
 # and has a lower estimate about as rarely.
@@ -46,37 +48,47 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(seq.grams(min(words, seq.n)) >> np.uint64(1))  # fits a signed column in the same order
 
 
+def _bitmap(values: np.ndarray) -> np.ndarray:
+    """``BITS`` bits, of which each value sets one."""
+    bits = np.zeros(BITS, np.uint8)
+    bits[values % np.uint64(BITS)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: set size and digest, the values for lists, and the sketch, of which half the bits suffice."""
+    """Per document: set size and digest, the values for lists, the sketch, of which half the bits suffice, and its bitmap."""
     def scan(batches):
         for batch in batches:
             out = []
             for doc, text in texts(batch):
                 found = shingles(text, words)
                 out.append((doc, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                            found[:LISTED].view(np.int64), (found[:KEEP] >> np.uint64(32)).astype(np.int32)))
-            doc, size, digest, listed, sketch = zip(*out) if out else ([],) * 5
+                            found[:LISTED].view(np.int64), (found[:KEEP] >> np.uint64(32)).astype(np.int32), _bitmap(found[:KEEP])))
+            doc, size, digest, listed, sketch, bits = zip(*out) if out else ([],) * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, pa.int64()), pa.array(size, pa.int64()), pa.array(digest, pa.binary()),
-                 pa.array(listed, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int32()))],
-                names=["doc", "size", "digest", "listed", "sketch"])
+                 pa.array(listed, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int32())), pa.array(bits, pa.list_(pa.int64()))],
+                names=["doc", "size", "digest", "listed", "sketch", "bits"])
 
-    return docs.mapInArrow(scan, "doc bigint, size bigint, digest binary, listed array<bigint>, sketch array<int>")
+    return docs.mapInArrow(
+        scan, "doc bigint, size bigint, digest binary, listed array<bigint>, sketch array<int>, bits array<bigint>")
 
 
 def _lists(values: DataFrame, share: float) -> DataFrame:
-    """``value, doc``: the lists that each class enters, from its ``doc, size, value`` rows.
+    """``value, doc, size, rest``: the lists that each class enters, from its ``doc, size, value`` rows.
 
     A similar class holds at least ``share`` of the values, so of any order the first ones, as
     many as the rest and one more, hold one in common. The order is rarest first. Values that
-    nobody else holds come before all others and need no list.
+    nobody else holds come before all others and need no list. ``rest`` counts the class's
+    values from this one on: two classes whose first common value this is share no more.
     """
     shared = (values.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("value"))).where("holders > 1"))
     by_doc = Window.partitionBy("doc")
     alone = F.col("size") - F.count(F.lit(1)).over(by_doc)
     return (shared.withColumn("places", F.col("size") - F.ceil(F.col("size") * share) + 1 - alone)
                   .withColumn("place", F.row_number().over(by_doc.orderBy("holders", "value")))
-                  .where("place <= places").select("value", "doc"))
+                  .withColumn("rest", F.col("size") - alone - F.col("place") + 1)
+                  .where("place <= places").select("value", "doc", "size", "rest"))
 
 
 def _all_shingles(docs: DataFrame, words: int) -> DataFrame:
@@ -91,6 +103,20 @@ def _all_shingles(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(scan, "doc bigint, size bigint, value bigint")
 
 
+def _possible(percent: int) -> Column:
+    """Whether classes ``a`` and ``b`` of one list can share enough, by their ``rest`` and their sketches' bitmaps.
+
+    Two sketches differ in at least as many values as their bitmaps in bits. Sets that a sketch holds whole
+    are never refused wrongly, larger ones only where :func:`_likely` would refuse them too.
+    """
+    sizes = F.col("a_size") + F.col("b_size")
+    differ = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(BITS // 64)), F.lit(0))
+    kept = F.least("a_size", F.lit(KEEP)) + F.least("b_size", F.lit(KEEP))
+    shared = F.when(F.greatest("a_size", "b_size") <= KEEP, (100 + percent) * (sizes - differ) >= 2 * percent * sizes)
+    return (((100 + percent) * F.least("a_rest", "b_rest") >= percent * sizes)
+            & shared.otherwise(kept - differ >= 2 * int(ESTIMATE * KEEP)))
+
+
 def _likely(a: str, b: str, percent: int) -> Column:
     """Whether two classes may be similar, by the sizes of their sets and the sketch of their union."""
     union = F.slice(F.array_sort(F.array_union(f"{a}_sketch", f"{b}_sketch")), 1, KEEP)
@@ -144,8 +170,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = (sets.join(names, "digest").where("doc = first").select("doc", "listed").dropDuplicates(["doc"])
                    .select("doc", F.size("listed").alias("size"), F.explode("listed").alias("value")))
     first = F.min("doc").over(Window.partitionBy("value"))
-    lists = stored(_lists(classes, SHARED).withColumn("first", first))
-    cards = stored(sets.join(lists.select("doc").distinct(), "doc", "left_semi").select("doc", "size", "sketch").dropDuplicates(["doc"]))
+    lists = stored(_lists(classes, SHARED).select("value", "doc", first.alias("first")))
+    cards = stored(sets.join(lists.select("doc").distinct(), "doc", "left_semi").select("doc", "size", "sketch", "bits").dropDuplicates(["doc"]))
     free_shuffles(docs.sparkSession)
 
     to_first = lists.where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
@@ -164,13 +190,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_docs = docs.join(lists.join(open_lists, "value", "left_semi").select("doc").distinct(), "doc", "left_semi")
     lists = stored(_lists(_all_shingles(open_docs.dropDuplicates(["doc"]), words), percent / 100).withColumn("first", first))
     mixed = apart(lists).withColumn("mixed", F.max("apart").over(Window.partitionBy("value"))).where("mixed")
-    placed = mixed.join(lists.groupBy("doc").agg(F.collect_list("value").alias("lists")), "doc")
-    side = lambda frame, name: _with_sketch(
-        frame.select("value", F.col("doc").alias(name), F.col("own").alias(f"{name}_own"), F.col("lists").alias(f"{name}_lists"),
-                     F.col("apart").alias(f"{name}_apart")), cards, name)
-    once = F.array_min(F.array_intersect("a_lists", "b_lists")) == F.col("value")  # not again in each list they share
-    remaining = (side(placed.where("apart"), "a").join(side(placed, "b"), "value")
-                 .where("a_own <> b_own and (a < b or not b_apart)").where(once & _likely("a", "b", percent)).select("a", "b"))
+    mixed = mixed.join(cards.select("doc", "bits"), "doc")
+    side = lambda frame, name: frame.select("value", F.col("doc").alias(name), *(
+        F.col(c).alias(f"{name}_{c}") for c in ("own", "apart", "size", "rest", "bits")))
+    possible = (side(mixed.where("apart"), "a").join(side(mixed, "b"), "value")
+                .where("a_own <> b_own and (a < b or not b_apart)").where(_possible(percent)).select("a", "b").distinct())
+    remaining = _with_sketch(_with_sketch(possible, cards, "a"), cards, "b").where(_likely("a", "b", percent)).select("a", "b")
     bridges = named(named(_confirm(remaining, docs, words, percent), "a", "x"), "b", "y")
     wider = components(bridges, "x", "y").select(F.col("id").alias("component"), F.col("component").alias("wider"))
     group = (group.join(wider, "component", "full")  # a class without an earlier link is in `wider` alone

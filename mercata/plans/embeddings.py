@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import is_holdout, seeded_hash
 from ..operators import stats
+from ..operators.neighbours import vote
 from ..operators.scalars import scalars
 from ..sources.tables import table
 
@@ -298,6 +299,13 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label of each test embedding by the vote of its three nearest training embeddings, and whether it is right."""
+    data = vectors(spark, tables_dir)
+    found = vote(data.filter(_is_train()), data.filter(~_is_train()), 3, "vec_id", "x", "label")
+    return found.select("vec_id", F.col("predicted").cast("int"), (F.col("predicted") == F.col("label")).alias("correct"))
+
+
 def project_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding shortened to ten numbers by a seeded sparse random projection.
 
@@ -417,3 +425,16 @@ x AS (SELECT image, i // 16 AS channel, embedding[i + 1]::DOUBLE AS x FROM v, ra
 s AS (SELECT image, channel, avg(x) AS m, stddev_samp(x) AS d FROM x GROUP BY 1, 2)
 SELECT c::INT AS channel, avg(m) AS mean, avg(d) AS deviation FROM range(4) r(c) LEFT JOIN s ON s.channel = c GROUP BY 1
 """
+
+KNN_CLASSIFY_SQL = """
+WITH v AS (SELECT vec_id, embedding[1:64]::DOUBLE[] AS x, label,
+                  ('0x' || substr(md5('42:' || vec_id::VARCHAR), 1, 8))::UBIGINT >= 858993459 AS train
+           FROM embeddings WHERE embedding IS NOT NULL AND len(embedding) >= 64),
+near AS (SELECT q.vec_id, q.label AS own, t.label,
+                row_number() OVER (PARTITION BY q.vec_id ORDER BY list_distance(q.x, t.x), t.vec_id) AS place
+         FROM v q JOIN v t ON t.train AND NOT q.train QUALIFY place <= 3),
+votes AS (SELECT vec_id, own, label, count(*) AS n, min(place) AS best FROM near GROUP BY ALL)
+SELECT vec_id, first(label ORDER BY n DESC, best)::INTEGER AS predicted,
+       first(label ORDER BY n DESC, best) = first(own) AS correct
+FROM votes GROUP BY vec_id
+"""

@@ -18,6 +18,7 @@ CASES = [
     (emb.standardize_embeddings, emb.STANDARDIZE_EMBEDDINGS_SQL, ["vec_id"]),
     (emb.robust_scale_embeddings, emb.ROBUST_SCALE_EMBEDDINGS_SQL, ["vec_id"]),
     (emb.calibrate_priors, emb.CALIBRATE_PRIORS_SQL, ["vec_id"]),
+    (emb.knn_classify, emb.KNN_CLASSIFY_SQL, ["vec_id"]),
     (emb.log_scale_nonzero, emb.LOG_SCALE_NONZERO_SQL, ["id"]),
 ]
 

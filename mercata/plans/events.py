@@ -138,16 +138,23 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda a, v: a + v)
 
 
+def _once(value: Column, then) -> Column:
+    """``then(value)`` with ``value`` worked out once, even where a lambda inside ``then`` uses it for every element."""
+    return F.transform(F.array(value), then)[0]
+
+
 def unit_vector(x: Column, centre: bool = False) -> Column:
     """``x`` (optionally centred on its own mean) scaled to unit length; NULL when that length is 0
     or, when centring, when ``x`` is constant."""
     xd = F.transform(x, lambda v: v.cast("double"))
     if centre:
-        mean = _sum(xd) / F.size(xd)
-        xd = F.transform(xd, lambda v: v - mean)
-    norm = F.sqrt(_sum(F.transform(xd, lambda v: v * v)))
-    flat = (F.array_min(x) == F.array_max(x)) if centre else (norm == 0)
-    return F.when(flat | norm.isNull(), F.lit(None)).otherwise(F.transform(xd, lambda v: v / norm))
+        xd = _once(F.struct(xd.alias("x"), (_sum(xd) / F.size(xd)).alias("mean")),
+                   lambda s: F.transform(s["x"], lambda v: v - s["mean"]))
+    flat = F.array_min(x) == F.array_max(x) if centre else F.lit(False)
+    scaled = _once(xd, lambda d: _once(
+        F.struct(d.alias("x"), F.sqrt(_sum(F.transform(d, lambda v: v * v))).alias("norm")),
+        lambda s: F.when(s["norm"] > 0, F.transform(s["x"], lambda v: v / s["norm"]))))
+    return F.when(~F.coalesce(flat, F.lit(False)), scaled)
 
 
 def dot_or_zero(a: Column, b: Column) -> Column:

@@ -26,7 +26,7 @@ def adjacency_edges(df: DataFrame, node: str, neighbours: str, nodes: DataFrame
     edges = listed.select("src", F.expr("try_cast(_d AS BIGINT)").alias("dst")).filter(
         F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     if nodes is not None:
-        ids = nodes.select(F.col(nodes.columns[0]).alias("_id")).distinct()
+        ids = nodes.select(F.col(nodes.columns[0]).alias("_id")).distinct().hint("merge")  # a row for each node: too many to broadcast
         edges = (edges.join(ids.withColumnRenamed("_id", "src"), "src", "left_semi")
                       .join(ids.withColumnRenamed("_id", "dst"), "dst", "left_semi"))
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))

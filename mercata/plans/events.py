@@ -301,15 +301,16 @@ def friend_features(links: DataFrame, scores: DataFrame) -> DataFrame:
     ``friend_share`` is the member's part of all links. A link weighs the summed interest of
     both friends; each friend's weights are divided by their absolute sum, so a
     friend passes on most to those who are as keen, and ``influence`` adds up what a
-    member gets from all friends.
+    member gets from all friends. Tables with a row for each member are merged, never broadcast:
+    several of them at once don't fit into the driver.
     """
     interest = scores.groupBy("user_id").agg(F.sum("score").cast("double").alias("_s"))
-    of = lambda end: interest.select(F.col("user_id").alias(end), F.col("_s").alias(f"_{end}"))
+    of = lambda end: interest.select(F.col("user_id").alias(end), F.col("_s").alias(f"_{end}")).hint("merge")
     weighted = (links.join(of("src"), "src", "left").join(of("dst"), "dst", "left")
                      .select("src", "dst", (F.coalesce("_src", F.lit(0.0)) + F.coalesce("_dst", F.lit(0.0))).alias("w")))
     totals = weighted.groupBy("dst").agg(F.sum(F.abs("w")).alias("_total"))
     passed = F.when(F.col("_total") > 0, F.col("w") / F.col("_total")).otherwise(0.0)
-    sums = weighted.join(totals, "dst").groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("_links"), F.sum(passed).alias("influence"))
+    sums = weighted.join(totals.hint("merge"), "dst").groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("_links"), F.sum(passed).alias("influence"))
     return with_scalars(sums, sums.agg(F.sum("_links").alias("_all"))).select(
         "user_id", (F.col("_links") / F.col("_all")).alias("friend_share"), "influence")
 
@@ -319,7 +320,7 @@ def friend_influence(spark: SparkSession, tables_dir: str, scores: DataFrame | N
     members = table(spark, tables_dir, "members", "user_id", "friends")
     links = graph.adjacency_edges(members, "user_id", "friends", members.select("user_id"))
     scores = scores if scores is not None else interactions(_responses(spark, tables_dir))
-    return (members.select("user_id").distinct().join(friend_features(links, scores), "user_id", "left")
+    return (members.select("user_id").distinct().join(friend_features(links, scores).hint("merge"), "user_id", "left")
                    .fillna(0.0, ["friend_share", "influence"]))
 
 

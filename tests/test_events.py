@@ -141,3 +141,11 @@ def test_event_property_similarity_brute_force(spark, sf_dir):
     for (a, b), sim in got.items():
         x, y = scaled[a], scaled[b]
         assert abs(sim - (np.corrcoef(x, y)[0, 1] if x.std() and y.std() else 0)) < 1e-9
+
+
+def test_friend_features_broadcast_no_table_of_members(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "src long, dst long")
+    scores = spark.createDataFrame([(1, 1), (3, -1)], "user_id long, score int")
+    found = events.friend_features(links, scores)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.user_id: (r.friend_share, r.influence) for r in found.collect()} == {1: (0.25, 0.5), 2: (0.5, 0.0), 3: (0.25, -0.5)}

@@ -2,8 +2,8 @@
 
 Pairwise similarities are computed only for pairs that co-occur (members who
 answered the same event, events answered by the same member), never for all
-pairs; the co-occurring pairs come from a blocked self-join that spreads a
-large group over many tasks.
+pairs; they are worked out block by block, so that the pairs of a large group
+are spread over many tasks and none of them is shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from ..functions.hashing import is_holdout, seeded_hash, sha224_code
 from ..operators import graph
 from ..operators.cf import neighbour_lists
 from ..operators.dedupe import latest_by_key
-from ..operators.pairs import pairs_within_groups
+from ..operators.item_pairs import similar_items
 from ..operators.ranking import global_positions, top_k_per_group
 from ..operators.scalars import with_scalars
 from ..operators.text import WHITESPACE
@@ -119,19 +119,17 @@ def member_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- co-occurrence and similarities ----------------------------------------
 
-def cooccurring_pairs(responses: DataFrame, group: str, member: str, min_group: int = MIN_GROUP) -> DataFrame:
-    """(a, b, shared): distinct member pairs of groups with at least ``min_group`` members."""
+def shared_links(responses: DataFrame, group: str, member: str, min_group: int = MIN_GROUP) -> DataFrame:
+    """Each ``group`` with at least ``min_group`` members and each of its members, once."""
     links = responses.select(group, member).distinct()
     sizes = links.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_group)
-    kept = links.join(sizes.select(group), group, "left_semi")
-    return (pairs_within_groups(kept, group, member)
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
+    return links.join(sizes.select(group), group, "left_semi")
 
 
 def cooccurring_member_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member pairs who answered the same event, for events with three or more responders."""
-    pairs = cooccurring_pairs(_responses(spark, tables_dir), "event_id", "user_id")
-    return pairs.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), F.col("shared").alias("shared_events"))
+    pairs = similar_items(shared_links(_responses(spark, tables_dir), "event_id", "user_id"), "event_id", "user_id", "jaccard")
+    return pairs.select(F.col("item_a").alias("user_a"), F.col("item_b").alias("user_b"), F.col("common").alias("shared_events"))
 
 
 def _sum(arr: Column) -> Column:
@@ -162,21 +160,15 @@ def dot_or_zero(a: Column, b: Column) -> Column:
     return F.coalesce(_sum(F.zip_with(a, b, lambda x, y: x * y)), F.lit(0.0))
 
 
-def profile_similarity(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(user_a, user_b, sim): Pearson correlation of the profile vectors of each pair.
-
-    Each member's vector is centred and scaled once, so a pair costs one dot product.
-    """
-    vec = profiles.select("user_id", unit_vector(F.array(*[F.col(c) for c in PROFILE_COLUMNS]), centre=True)
-                          .alias("u"))
-    return (pairs.join(vec.select(F.col("user_id").alias("user_a"), F.col("u").alias("ua")), "user_a")
-                 .join(vec.select(F.col("user_id").alias("user_b"), F.col("u").alias("ub")), "user_b")
-                 .select("user_a", "user_b", dot_or_zero(F.col("ua"), F.col("ub")).alias("sim")))
+def member_similarity(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Correlation of the profiles of members who answered the same event; ``options`` as in :func:`similar_items`."""
+    links = shared_links(_responses(spark, tables_dir), "event_id", "user_id")
+    return similar_items(links, "event_id", "user_id", "dot", vectors=profile_units(member_profiles(spark, tables_dir)), **options)
 
 
 def member_profile_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of profile vectors, for co-occurring member pairs only."""
-    return profile_similarity(member_profiles(spark, tables_dir), cooccurring_member_pairs(spark, tables_dir))
+    return member_similarity(spark, tables_dir).select(F.col("item_a").alias("user_a"), F.col("item_b").alias("user_b"), "sim")
 
 
 def meetup_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,24 +183,16 @@ def meetup_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k_per_group(scored, ["user_id"], [F.col("score").desc(), F.col("event_id")], MEETUPS_LISTED).select("user_id", "rank", "event_id", "score")
 
 
-def event_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Event pairs answered by one member, among members who answered three or more events."""
-    pairs = cooccurring_pairs(_responses(spark, tables_dir), "user_id", "event_id")
-    return pairs.select(F.col("a").alias("event_a"), F.col("b").alias("event_b"))
-
-
-def content_similarity(meetups: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(event_a, event_b, sim): cosine of word counts; each event's unit vector is computed once."""
-    unit = meetups.select("event_id", unit_vector(F.col("word_counts")).alias("u"))
-    return (pairs.join(unit.select(F.col("event_id").alias("event_a"), F.col("u").alias("ua")), "event_a")
-                 .join(unit.select(F.col("event_id").alias("event_b"), F.col("u").alias("ub")), "event_b")
-                 .select("event_a", "event_b", dot_or_zero(F.col("ua"), F.col("ub")).alias("sim")))
+def event_similarity(responses: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(event_a, event_b, sim): product of the unit ``vectors`` of events answered by one member, among members who answered three or more."""
+    pairs = similar_items(shared_links(responses, "user_id", "event_id"), "user_id", "event_id", "dot", vectors=vectors)
+    return pairs.select(F.col("item_a").alias("event_a"), F.col("item_b").alias("event_b"), "sim")
 
 
 def meetup_content_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine similarity of word counts for co-answered event pairs."""
-    return content_similarity(table(spark, tables_dir, "meetups", "event_id", "word_counts"),
-                              event_pairs(spark, tables_dir))
+    words = table(spark, tables_dir, "meetups", "event_id", "word_counts").select("event_id", unit_vector(F.col("word_counts")))
+    return event_similarity(_responses(spark, tables_dir), words)
 
 
 PROPERTIES = ["start", "city", "state", "zip", "country", "lat", "lng"]
@@ -229,17 +213,10 @@ def event_properties(meetups: DataFrame, responses: DataFrame) -> DataFrame:
     return with_scalars(raw, sums).select("event_id", unit_vector(F.array(*scaled), centre=True).alias("u"))
 
 
-def property_similarity(properties: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(event_a, event_b, sim): Pearson correlation of the properties of each pair."""
-    return (pairs.join(properties.select(F.col("event_id").alias("event_a"), F.col("u").alias("ua")), "event_a")
-                 .join(properties.select(F.col("event_id").alias("event_b"), F.col("u").alias("ub")), "event_b")
-                 .select("event_a", "event_b", dot_or_zero(F.col("ua"), F.col("ub")).alias("sim")))
-
-
 def event_property_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of place and time properties for events answered by the same member."""
-    properties = event_properties(table(spark, tables_dir, "meetups"), _responses(spark, tables_dir))
-    return property_similarity(properties, event_pairs(spark, tables_dir))
+    responses = _responses(spark, tables_dir)
+    return event_similarity(responses, event_properties(table(spark, tables_dir, "meetups"), responses))
 
 
 def id_count(col: Column) -> Column:

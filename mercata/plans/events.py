@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import is_holdout, seeded_hash, sha224_code
 from ..operators import graph
-from ..operators.cf import neighbour_lists
 from ..operators.dedupe import latest_by_key
 from ..operators.item_pairs import similar_items
 from ..operators.ranking import global_positions, top_k_per_group
@@ -173,11 +172,10 @@ def member_profile_similarity(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def meetup_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every member the ten unanswered meetups that the 40 members with the most similar profiles liked most."""
-    sims = member_profile_similarity(spark, tables_dir).withColumn("sim", F.round("sim", 9)).where("sim > 0")
-    near = neighbour_lists(sims, "user_a", "user_b", NEIGHBOURS)
+    near = member_similarity(spark, tables_dir, k=NEIGHBOURS, digits=9)
     answered = interactions(_responses(spark, tables_dir)).select("user_id", "event_id", "score")
     liked = answered.where("score != 0").join(table(spark, tables_dir, "meetups").select("event_id"), "event_id", "left_semi")
-    scored = (near.join(liked, near["neighbour"] == liked["user_id"]).groupBy(F.col("id").alias("user_id"), "event_id")
+    scored = (near.join(liked, near["item_b"] == liked["user_id"]).groupBy(F.col("item_a").alias("user_id"), "event_id")
               .agg(F.round(F.sum(F.col("sim") * F.col("score")), 9).alias("score")).where("score > 0")
               .join(answered, ["user_id", "event_id"], "left_anti"))
     return top_k_per_group(scored, ["user_id"], [F.col("score").desc(), F.col("event_id")], MEETUPS_LISTED).select("user_id", "rank", "event_id", "score")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
+from mercata.operators import text as tx
 from mercata.plans import documents as docs
 from tests.oracle import assert_same, duckdb_result
 
@@ -165,3 +167,12 @@ def test_quality_model_learns_from_words_of_single_documents(spark, tmp_path):
     found = docs.document_quality_model(spark, str(tmp_path)).groupBy((F.col("doc_id") % 2).alias("good")).agg(F.avg("probability").alias("p"))
     means = {r.good: r.p for r in found.collect()}
     assert means[1] > means[0] + 0.2
+
+
+@pytest.mark.parametrize("count", [tx.word_ngrams])
+def test_only_texts_are_shuffled_to_count_within_documents(spark, count):
+    docs = spark.createDataFrame([(1, "one two one"), (1, "one"), (2, None)], "doc_id long, text string")
+    found = count(docs)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert len(shuffles) == 1 and shuffles[0].count("#") == 1  # by document alone, before words are taken
+    assert 3 in {r[-1] for r in found.collect()}

@@ -169,7 +169,7 @@ def test_quality_model_learns_from_words_of_single_documents(spark, tmp_path):
     assert means[1] > means[0] + 0.2
 
 
-@pytest.mark.parametrize("count", [tx.word_ngrams, tx.char_trigrams])
+@pytest.mark.parametrize("count", [tx.term_counts, tx.word_ngrams, tx.char_trigrams])
 def test_only_texts_are_shuffled_to_count_within_documents(spark, count):
     docs = spark.createDataFrame([(1, "one two one"), (1, "one"), (2, None)], "doc_id long, text string")
     found = count(docs)

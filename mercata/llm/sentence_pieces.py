@@ -13,9 +13,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from pyspark.sql.types import StructType
 from ..sources.tables import table
 from .worker_memory import kept
 
-WORDS_HELD = 600_000  # segmented words kept in a worker's memory; only speed depends on it
-TOGETHER = 4096  # words whose scores are found together
+WORDS_HELD = 350_000  # segmented words kept in a worker's memory; only speed depends on it
+TOGETHER = 2048  # words whose scores are found together
 LONGEST = 24  # characters of such a word; longer ones are searched one by one
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,18 +45,31 @@ class Pieces:
         self.by_byte = min(score for _, score, _ in pieces) - 10  # a character spelled in bytes comes last
         self.best = best
         self.output = {number: text.encode() for text, _, number in pieces} | {n: bytes([b]) for b, n in enumerate(byte_ids)}
-        self.held: dict[str, tuple[float, tuple[int, ...], float]] = {}
+        self.single = frozenset(text for text in self.vocabulary if len(text) == 1)
+        self._forget()
         self.others = lru_cache(maxsize=50_000)(self._others)
         # Piece scores by hash, in a table with room for each at or after its place.
         hashes = np.array([self._hash(text) for text in self.vocabulary], np.uint64)
         values = list(self.vocabulary.values())
-        self.scores, self.numbers = np.array([v[0] for v in values]), np.array([v[1] for v in values])
+        self.scores, self.numbers = np.array([*(v[0] for v in values), -np.inf]), np.array([v[1] for v in values], np.int32)  # row -1: no piece
         self.slots, self.known = np.full((1 << 19) + 64, -1, np.int32), hashes
         for i, place in enumerate((hashes >> np.uint64(45)).tolist()):
             while self.slots[place] >= 0:
                 place += 1
             self.slots[place] = i
 
+    def _forget(self) -> None:
+        """Hold no words. Of a held word are known its place, and there its score, ids as bytes, and what the second best loses."""
+        self.held: dict[str, int] = {}
+        self.totals, self.losses, self.ids = array("d"), array("d"), []
+        self.inexact: set[str] = set()  # words that their ids don't decode to; only spelling in bytes can lose anything
+
+    def _hold(self, words: list[str], totals: Iterable[float], ids: list[bytes], losses: Iterable[float]) -> None:
+        self.held.update(zip(words, range(len(self.ids), len(self.ids) + len(words))))
+        self.totals.extend(totals)
+        self.losses.extend(losses)
+        self.ids += ids
+
     @staticmethod
     def _hash(text: str) -> int:
         value = 0
@@ -87,44 +100,43 @@ class Pieces:
             for length in range(1, min(self.longest, size - start) + 1):
                 value = (value + codes[start + length - 1]) * _STEP
                 arcs[start + length, length] = np.where(start + length <= lengths, self._find(value), -1)
-        score = np.where(arcs >= 0, self.scores[arcs], -np.inf)
-        forward, back = np.full((size + 1, n), -np.inf), np.full((size + 1, n), -np.inf)
-        forward[0], back[lengths, row] = 0, 0
-        choice = np.zeros((size + 1, n), np.int64)
+        # Scores of the best and second best way to each place, and the length of the best one's last piece.
+        first, second = np.full((size + 1, n), -np.inf), np.full((size + 1, n), -np.inf)
+        first[0], choice = 0, np.zeros((size + 1, n), np.int64)
         for end in range(1, size + 1):
             reach = min(self.longest, end)
-            through = forward[end - reach:end][::-1] + score[end, 1:reach + 1]
-            choice[end] = through.argmax(axis=0) + 1
-            forward[end] = through.max(axis=0)
-        for end in range(size, 0, -1):
-            for length in range(1, min(self.longest, end) + 1):
-                back[end - length] = np.maximum(back[end - length], back[end] + score[end, length])
-        best, end, ids = forward[lengths, row], lengths.copy(), []
-        while (end > 0).any():
-            taken = choice[end, row]
-            ids.append(np.where(end > 0, self.numbers[arcs[end, taken, row]], -1))
-            score[end, taken, row] = -np.inf  # any other segmentation has an arc that the best one lacks
-            end = np.maximum(end - taken, 0)
-        second = np.full(n, -np.inf)
-        for end in range(1, size + 1):
-            for length in range(1, min(self.longest, end) + 1):
-                second = np.maximum(second, forward[end - length] + score[end, length] + back[end])
-        ids = np.array(ids)[::-1].T.tolist()
-        for word, total, own, loss in zip(words, best.tolist(), ids, (best - second).tolist()):
-            self.held[word] = total, tuple(i for i in own if i >= 0), loss
+            last = self.scores[arcs[end, 1:reach + 1]]
+            through = first[end - reach:end][::-1] + last
+            taken = through.argmax(axis=0)
+            first[end], choice[end] = through[taken, row], taken + 1
+            through[taken, row] = -np.inf
+            last += second[end - reach:end][::-1]
+            second[end] = np.maximum(through.max(axis=0), last.max(axis=0))
+        best, other, end = first[lengths, row], second[lengths, row], lengths.copy()
+        ids, counts = np.empty((n, size), np.int32), np.zeros(n, np.int64)  # ids from the right
+        while len(live := np.flatnonzero(end)):
+            at = end[live]
+            taken = choice[at, live]
+            counts[live] += 1
+            ids[live, size - counts[live]] = self.numbers[arcs[at, taken, live]]
+            end[live] = at - taken
+        flat, stops = ids.tobytes(), 4 * size * (row + 1)
+        self._hold(words, best.tolist(), [flat[a:b] for a, b in zip((stops - 4 * counts).tolist(), stops.tolist())], (best - other).tolist())
 
     def prepare(self, words: set[str]) -> None:
         """Segment the words that aren't held yet."""
         if len(self.held) > WORDS_HELD:
-            self.held.clear()
+            self._forget()
         new = sorted((w for w in words if w not in self.held), key=len)
-        plain = [w for w in new if len(w) <= LONGEST and all(c in self.vocabulary for c in w)]
+        plain = [w for w in new if len(w) <= LONGEST and self.single.issuperset(w)]
         for at in range(0, len(plain), TOGETHER):
             self._learn(plain[at:at + TOGETHER])
         for word in new:
             if word not in self.held:
                 (score, ids), *others = self.segmentations(word, 2)
-                self.held[word] = score, ids, score - others[0][0] if others else np.inf
+                self._hold([word], [score], [np.array(ids, np.int32).tobytes()], [score - others[0][0] if others else np.inf])
+                if self._bytes(ids) != word.encode("utf-8", "surrogatepass"):
+                    self.inexact.add(word)
 
     def _arcs(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """For each end: the pieces that end there, as start, score and ids."""
@@ -157,30 +169,35 @@ class Pieces:
 
     def _others(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The best segmentations of ``word`` besides the one that is held, as what they lose and ids."""
-        found, own = self.segmentations(word, self.best), self.held[word][1]
+        found, own = self.segmentations(word, self.best), tuple(memoryview(self.ids[self.held[word]]).cast("i"))
         return [(found[0][0] - score, ids) for score, ids in found if ids != own][:self.best - 1]
 
     def encode(self, texts: list[str]) -> list[tuple[list[np.ndarray], list[float], bool]]:
         """For each text the ids and scores of its best segmentations, and whether all of them decode to the text."""
         cut = [self.words.findall(" " + text) if text else [] for text in texts]
         self.prepare({word for words in cut for word in words})
-        out = []
-        for text, words in zip(texts, cut):
-            scores, parts, losses = zip(*map(self.held.__getitem__, words)) if words else ((), (), ())
-            total, ids = sum(scores), list(chain.from_iterable(parts))
+        totals, losses, out = np.array(self.totals), np.array(self.losses), []
+        for words in cut:
+            places = list(map(self.held.__getitem__, words))
+            parts = list(map(self.ids.__getitem__, places))
+            total, ids, left = sum(totals[places].tolist()) if places else 0, np.frombuffer(b"".join(parts), np.int32), losses[places] if places else losses[:0]
             # Another word can't be part of the best: this many single changes of these lose less.
             sums, starts = [(0.0, ())], {}
-            for i in np.argsort(losses, kind="stable")[:self.best - 1].tolist():
-                starts[i] = sum(map(len, parts[:i]))
+            for _ in range(min(self.best - 1, len(words))):
+                i = int(left.argmin())
+                if left[i] == np.inf:
+                    break  # no word that is left has another segmentation
+                left[i], starts[i] = np.inf, sum(map(len, parts[:i])) // 4
                 changes = [(0.0, ()), *((loss, ((i, other),)) for loss, other in self.others(words[i]))]
                 sums = heapq.nsmallest(self.best, ((a + b, old + new) for a, old in sums for b, new in changes), key=lambda x: x[0])
-            exact = self.decode(ids) == text and all(self._bytes(other) == self._bytes(parts[i]) for _, new in sums for i, other in new)
-            ids, found = np.array(ids, np.int32), []
+            exact = ((not self.inexact or self.inexact.isdisjoint(words))
+                     and all(self._bytes(other) == words[i].encode("utf-8", "surrogatepass") for _, new in sums for i, other in new))
+            found = []
             for _, new in sums:
                 pieces, at = [], 0
                 for i, other in sorted(new):
                     pieces += [ids[at:starts[i]], np.array(other, np.int32)]
-                    at = starts[i] + len(parts[i])
+                    at = starts[i] + len(parts[i]) // 4
                 found.append(np.concatenate([*pieces, ids[at:]]) if new else ids)
             out.append((found, [total - loss for loss, _ in sums], exact))
         return out

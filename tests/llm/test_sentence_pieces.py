@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 from mercata.llm.sentence_pieces import Pieces, decode_texts, encode_texts
 
@@ -48,3 +49,15 @@ def test_round_trip_of_odd_texts(spark):
     assert {(r.doc_id, r.text) for r in decode_texts(each).collect()} == {(i, t or "") for i, t in enumerate(texts)}
     assert max(len(r.segmentations) for r in rows) == 3
     assert encode_texts(docs.limit(0)).count() == 0
+
+
+def test_held_words_take_little_memory():
+    coder = Pieces(TOY, tuple(range(256)), 3)
+    words = {"".join(w) for w in itertools.product("ab", repeat=13)}
+    tracemalloc.start()
+    coder.prepare(words)
+    held = tracemalloc.get_traced_memory()[0] / len(words)
+    tracemalloc.stop()
+    assert len(coder.held) == len(words) and held < 250
+    (found, _, exact), = coder.encode(["aabab \ud800 x"])  # a lone surrogate, made up, can't be spelled in bytes
+    assert len(found) == 3 and not exact

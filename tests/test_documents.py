@@ -8,9 +8,11 @@ import re
 import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.operators import text as tx
+from mercata.operators import word_vectors
 from mercata.plans import documents as docs
 from tests.oracle import assert_same, duckdb_result
 
@@ -146,6 +148,23 @@ def test_word2vec_one_vector_per_document(spark, sf_dir):
     assert out.filter(F.size("vector") != 5).count() == 0
 
 
+def test_word_vectors_tell_subjects_apart_without_the_vocabulary_on_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "PART_WORDS", 20_000)
+    rng = np.random.default_rng(3)  # made-up texts on two subjects, a word of its own in each
+    rows = [(i, [*(f"{'ab'[i % 2]}{w}" for w in rng.integers(0, 30, 60)), f"own{i}"]) for i in range(1000)] + [(None, []), (1000, [])]
+    seen = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: seen.append(df.columns) or collect(df))
+    out = word_vectors.document_vectors(spark.createDataFrame(rows, "doc_id long, tokens array<string>"), "doc_id", "tokens", 5)
+    assert not any("word" in columns for columns in seen)
+    found = {r.doc_id: np.array(r.vector) for r in out.collect()}
+    assert len(found) == len(rows) and not found[None].any() and not found[1000].any()
+    apart = np.array([found[i] for i in range(1000)]) - np.mean([found[i] for i in range(1000)], axis=0)
+    unit = apart / np.linalg.norm(apart, axis=1)[:, None]
+    a, b = unit[::2], unit[1::2]
+    assert min((a @ a.T).mean(), (b @ b.T).mean()) > (a @ b.T).mean() + 0.5
+
+
 def test_quality_model_beats_constant_on_holdout(spark, sf_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from mercata.functions.hashing import is_holdout

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from multiprocessing.pool import ThreadPool
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from ..operators.scalars import scalars
 from ..operators.text import WHITESPACE
 from ..session import checkpoint_dir, output_dir
 from ..sources.tables import table
+from .common import publish
 
 NAME_CHARS, DESCRIPTION_CHARS = 100, 1050
 NO_DESCRIPTION = "No description yet"
@@ -390,14 +392,21 @@ def price_features(df: DataFrame) -> DataFrame:
         F.transform(tokens, lambda t: F.concat(F.lit("w="), t)).alias("tokens"))
 
 
+CATEGORY_BUCKETS, WORD_BUCKETS = 1 << 14, 1 << 16
+
+
 def _hashed_text(df: DataFrame) -> DataFrame:
-    """Add a ``features`` sparse vector: hashed categoricals plus hashed bag of words."""
+    """Add a ``features`` sparse vector: hashed categoricals plus hashed bag of words.
+
+    Its columns have no names: a description of each would go into every plan and every iteration of a fit.
+    """
     from pyspark.ml.feature import HashingTF
     cats = FeatureHasher(inputCols=["category", "cat1", "cat2", "brand", "condition", "ship"], outputCol="_cat",
-                         numFeatures=1 << 14, categoricalCols=["condition", "ship"])
-    words = HashingTF(inputCol="tokens", outputCol="_txt", numFeatures=1 << 16)
+                         numFeatures=CATEGORY_BUCKETS, categoricalCols=["condition", "ship"])
+    words = HashingTF(inputCol="tokens", outputCol="_txt", numFeatures=WORD_BUCKETS)
     out = words.transform(cats.transform(df))
-    return VectorAssembler(inputCols=["_cat", "_txt"], outputCol="features").transform(out)
+    out = VectorAssembler(inputCols=["_cat", "_txt"], outputCol="features").transform(out)
+    return out.withColumn("features", F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": CATEGORY_BUCKETS + WORD_BUCKETS}}))
 
 
 class PriceModel(NamedTuple):
@@ -410,10 +419,15 @@ class PriceModel(NamedTuple):
 def fit_price_model(train: DataFrame) -> PriceModel:
     """Ridge regression on hashed text and categorical features, predicting the offset of
     ln(1 + price) from the training median of the listing's category."""
+    return _fit_hashed(_hashed_text(train))
+
+
+def _fit_hashed(train: DataFrame) -> PriceModel:
+    checkpoint_dir(train.sparkSession)
     logged = train.withColumn("_ly", F.log1p("price"))
-    medians = stats.group_quantiles(logged, "category", "_ly", [0.5]).withColumnRenamed("q_0", "_cm")
+    medians = stats.group_quantiles(logged, "category", "_ly", [0.5]).withColumnRenamed("q_0", "_cm").checkpoint()
     overall = scalars(stats.group_quantiles(logged, None, "_ly", [0.5]))["q_0"]
-    data = _hashed_text(_with_median(logged, medians, overall)).withColumn("label", F.col("_ly") - F.col("_cm"))
+    data = _with_median(logged, medians, overall).withColumn("label", F.col("_ly") - F.col("_cm"))
     ridge = LinearRegression(featuresCol="features", labelCol="label", regParam=0.03, elasticNetParam=0.0,
                              maxIter=100, standardization=False).fit(data)
     return PriceModel(medians, overall, ridge)
@@ -424,7 +438,11 @@ def _with_median(df: DataFrame, medians: DataFrame, overall: float) -> DataFrame
 
 
 def predict_log_price(model: PriceModel, df: DataFrame) -> DataFrame:
-    scored = model.ridge.transform(_hashed_text(_with_median(df, model.medians, model.overall)))
+    return _predict_hashed(model, _hashed_text(df))
+
+
+def _predict_hashed(model: PriceModel, df: DataFrame) -> DataFrame:
+    scored = model.ridge.transform(_with_median(df, model.medians, model.overall))
     return scored.select("listing_id", (F.col("_cm") + F.col("prediction")).alias("log_pred"))
 
 
@@ -445,12 +463,13 @@ def listing_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _base_learners(train: DataFrame):
     """Two base regressors on ln(1 + price): ridge on hashed text, boosted trees on numeric features."""
-    ridge = fit_price_model(price_features(train))
-    numeric = _numeric_frame(train)
-    gbt = Pipeline(stages=[VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="nf"),
-                           GBTRegressor(featuresCol="nf", labelCol="label", maxIter=20, maxDepth=4, seed=42)]
-                   ).fit(numeric)
-    return ridge, gbt
+    return _fit_hashed(train), GBTRegressor(featuresCol="nf", labelCol="label", maxIter=20, maxDepth=4, seed=42).fit(train)
+
+
+def _base_features(df: DataFrame) -> DataFrame:
+    """What both base regressors read: hashed text in ``features``, numbers in ``nf``, and ``label``."""
+    numbers = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="nf").transform(_numeric_frame(df)).select("listing_id", "label", "nf")
+    return _hashed_text(price_features(df)).select("listing_id", "split", "price", "category", "features").join(numbers, "listing_id")
 
 
 NUMERIC_FEATURES = ["item_condition_id", "shipping", "n_words", "d_words", "has_brand", "is_bundle"]
@@ -467,8 +486,8 @@ def _numeric_frame(df: DataFrame) -> DataFrame:
 
 def _base_predictions(models, df: DataFrame) -> DataFrame:
     ridge, gbt = models
-    a = predict_log_price(ridge, price_features(df)).withColumnRenamed("log_pred", "p_ridge")
-    b = gbt.transform(_numeric_frame(df)).select("listing_id", F.col("prediction").alias("p_gbt"))
+    a = _predict_hashed(ridge, df).withColumnRenamed("log_pred", "p_ridge")
+    b = gbt.transform(df).select("listing_id", F.col("prediction").alias("p_gbt"))
     return a.join(b, "listing_id")
 
 
@@ -478,21 +497,23 @@ def stacked_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each of five seeded folds of the training rows is predicted by base
     models fitted on the other four; a linear meta-model learns from those
     out-of-fold predictions. Test listings get the mean of the five fold
-    models' base predictions, then the meta-model.
+    models' base predictions, then the meta-model. Texts are cleaned and hashed once, for all models.
     """
     checkpoint_dir(spark)
-    raw = _listings(spark, tables_dir)
-    train = _train(raw).withColumn("_fold", (seeded_hash("listing_id") % FOLDS).cast("int")).checkpoint()
+    raw = publish(spark, _base_features(_listings(spark, tables_dir)), "listing_base_features")
+    train = _train(raw).withColumn("_fold", (seeded_hash("listing_id") % FOLDS).cast("int"))
     test = raw.filter(~((F.col("split") == "train") & (F.col("price") > 0)))
+    # A fit is a long row of short jobs, so the folds are fitted side by side.
+    with ThreadPool(FOLDS) as pool:
+        fitted = pool.map(inheritable_thread_target(spark)(lambda k: _base_learners(train.filter(F.col("_fold") != k))), range(FOLDS))
     oof_parts, test_parts = [], []
-    for k in range(FOLDS):
-        models = _base_learners(train.filter(F.col("_fold") != k))
+    for k, models in enumerate(fitted):
         oof_parts.append(_base_predictions(models, train.filter(F.col("_fold") == k)))
         test_parts.append(_base_predictions(models, test))
     oof = oof_parts[0]
     for p in oof_parts[1:]:
         oof = oof.unionByName(p)
-    oof = oof.join(train.select("listing_id", F.log1p("price").alias("label")), "listing_id").checkpoint()
+    oof = oof.join(train.select("listing_id", "label"), "listing_id").checkpoint()
     rest = test_parts[0]
     for p in test_parts[1:]:
         rest = rest.unionByName(p)

@@ -170,6 +170,11 @@ def test_price_model_beats_category_median(spark):
     assert rmse < base
 
 
+def test_hashed_text_names_no_columns(spark, sf_dir):
+    features = listings._hashed_text(listings.price_features(listings._listings(spark, sf_dir))).schema["features"]
+    assert features.metadata == {"ml_attr": {"num_attrs": (1 << 14) + (1 << 16)}}
+
+
 def test_stack_within_one_percent_of_best_base(spark, sf_dir):
     out = listings.stacked_predictions(spark, sf_dir).filter(F.col("label").isNotNull())
     rmse = {c: out.agg(F.sqrt(F.avg((F.col(c) - F.col("label")) ** 2))).first()[0]

@@ -29,28 +29,32 @@ _CELLS = "model int, slice int, x int, y int, rows bigint, positive bigint"
 def _steps(known: pd.DataFrame, mean: float, without: set[int]) -> np.ndarray:
     """The step of every value by the rows outside the folds ``without``, and last that of a value without rows."""
     use = [k for k in range(FOLDS) if k not in without]
-    rows, positive = (np.append(np.stack(known[c])[:, use].sum(1) if len(known) else [], 0.0) for c in ("rows_by_fold", "positive_by_fold"))
+    rows, positive = (np.append(known[[f"{c}_{k}" for k in use]].to_numpy(float).sum(1), 0.0) for c in ("rows", "positive"))
     odds = np.log((positive + PRIOR * mean) / (rows - positive + PRIOR * (1 - mean))) - np.log(mean / (1 - mean))
     return np.clip(np.round(odds / STEP), -STEPS, STEPS).astype(np.int64) + STEPS
 
 
 def _cells(df: DataFrame, key: str, label: str, fields: Sequence[str], count: Callable) -> DataFrame:
-    """Grids counted by ``count(rows, places, steps)``, summed over all rows; rows with a ``slice`` teach nothing."""
+    """Grids counted by ``count(rows, places, steps)`` (a model, the slices and each row's place in them, and two steps), summed over all rows; rows with a ``slice`` teach nothing."""
     dealt, values = deal(df.withColumn("fold", (seeded_hash(key) % FOLDS).cast("int")), key, fields, [label, "fold", "slice"])
     learn = dealt.where("slice IS NULL")
     mean = learn.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.5
     mean = min(max(mean, 1e-6), 1 - 1e-6)
-    in_fold = lambda value: F.array(*[F.sum(F.when(F.col("fold") == k, value).otherwise(0)).cast("double") for k in range(FOLDS)])
+    in_fold = lambda name, value: [F.sum(F.when(F.col("fold") == k, value).otherwise(0)).cast("double").alias(f"{name}_{k}") for k in range(FOLDS)]
     totals = (learn.select("fold", label, F.posexplode(F.array(*fields)).alias("field", "value")).groupBy("field", "value")
-              .agg(in_fold(F.lit(1)).alias("rows_by_fold"), in_fold(F.col(label)).alias("positive_by_fold")))
+              .agg(*in_fold("rows", F.lit(1)), *in_fold("positive", F.col(label))))
 
     def work(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for model, part, x, y, own in count(rows, places_of(rows, known, fields), lambda without: _steps(known, mean, without)):
-            cell, number, held = np.unique((part * SIDE + x) * SIDE + y, return_inverse=True, return_counts=True)
-            found.append(pd.DataFrame({"model": model, "slice": cell // SIDE ** 2, "x": cell // SIDE % SIDE, "y": cell % SIDE, "rows": held,
-                                       "positive": np.bincount(number, own).astype(np.int64)}))
-        return pd.concat(found)
+        places, known = places_of(rows, known, fields), known.drop(columns=["field", "value"])
+        rows = rows.drop(columns=list(fields))  # the places say it all, in less room
+        own, found = rows[label].to_numpy(float), []
+        for model, (slices, number), x, y in count(rows, places, lambda without: _steps(known, mean, without)):
+            cell = (number * SIDE + x) * SIDE + y
+            held = np.bincount(cell)
+            some = np.flatnonzero(held)
+            found.append(np.stack([np.full(len(some), model), slices[some // SIDE ** 2], some // SIDE % SIDE, some % SIDE, held[some],
+                                   np.bincount(cell, own)[some].astype(np.int64)]))
+        return pd.DataFrame(np.hstack(found).T, columns=["model", "slice", "x", "y", "rows", "positive"])
 
     return (in_parts(dealt, values.drop("rows"), totals, work, _CELLS)
             .groupBy("model", "slice", "x", "y").agg(F.sum("rows").alias("rows"), F.sum("positive").alias("positive")))
@@ -83,9 +87,9 @@ def pair_rewards(df: DataFrame, key: str, label: str, columns: Sequence[str], sl
         at = np.empty(places.shape, np.int64)
         for k in range(-1, FOLDS):
             at[fold == k] = steps({k})[places[fold == k]]
-        hour = rows["slice"].fillna(0).to_numpy(np.int64)
+        hours = np.unique(rows["slice"].fillna(0).to_numpy(np.int64), return_inverse=True)
         for model, (a, b) in enumerate(pairs):
-            yield model, hour, at[:, a], at[:, b], rows[label].to_numpy(float)
+            yield model, hours, at[:, a], at[:, b]
 
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
         x = np.column_stack([np.ones(len(cells)), (cells[["x", "y"]] - STEPS) * STEP])
@@ -143,7 +147,7 @@ def feature_areas(df: DataFrame, key: str, label: str, features: Sequence[str],
             for k in range(FOLDS):
                 at[fold == k] = steps({k, scored})[places[fold == k]]
             for i in range(len(features)):
-                yield i * FOLDS + scored, (fold == scored).astype(np.int64), at[:, i], at[:, -1], rows[label].to_numpy(float)
+                yield i * FOLDS + scored, (np.arange(2), (fold == scored).astype(np.int64)), at[:, i], at[:, -1]
 
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
         asked = (cells["slice"] == 1).to_numpy()

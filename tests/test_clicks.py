@@ -124,6 +124,12 @@ def test_best_click_models_match_pandas(spark, sf_dir):
     assert got == want
 
 
+def test_small_rates_leave_rows_in_place(spark, sf_dir):
+    df = clicks.impressions(spark, sf_dir).checkpoint()
+    plan = clicks.rate_predictions(df, df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == len(clicks.RATE_MODELS) and "SortMergeJoin" not in plan
+
+
 def test_gated_ensemble_between_models(spark, sf_dir):
     from mercata.operators import metrics
 

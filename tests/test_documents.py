@@ -195,3 +195,19 @@ def test_only_texts_are_shuffled_to_count_within_documents(spark, count):
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", found._jdf.queryExecution().executedPlan().toString())
     assert len(shuffles) == 1 and shuffles[0].count("#") == 1  # by document alone, before words are taken
     assert 3 in {r[-1] for r in found.collect()}
+
+
+@pytest.mark.parametrize("weigh", [tx.tf_idf, tx.tf_idf_l2])
+def test_terms_of_documents_are_not_shuffled_to_weigh_them(spark, weigh):
+    docs = spark.createDataFrame([(1, "one two one"), (2, "two"), (3, None), (None, "three")], "doc_id long, text string")
+    found = weigh(docs)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert len(shuffles) == 1 and shuffles[0].startswith("term#")  # the parts' vocabularies
+    weights = {(r.doc_id, r.term): r[-1] for r in found.collect()}
+    once, twice = np.log(5 / 2), np.log(5 / 3)
+    if weigh is tx.tf_idf:
+        want = {(1, "one"): 2 * once, (1, "two"): twice, (2, "two"): twice, (None, "three"): once}
+    else:
+        length = np.hypot(2 * (once + 1), twice + 1)
+        want = {(1, "one"): 2 * (once + 1) / length, (1, "two"): (twice + 1) / length, (2, "two"): 1.0, (None, "three"): 1.0}
+    assert weights == pytest.approx(want)

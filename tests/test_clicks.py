@@ -83,6 +83,21 @@ def test_sparse_export_round_trip(spark, odd_dir):
     assert out.count() == n
 
 
+def test_sparse_lines_are_made_without_shuffling_single_values(spark):
+    fields = clicks.SPARSE_FIELDS
+    row = lambda i, model, c21: (i, i % 2, *[{"device_model": model, "c21": c21}.get(c, "7") for c in fields])
+    rows = spark.createDataFrame([row(1, None, "10"), row(2, "b", "9"), row(3, "", "10")], "impression_id long, click int, " + ", ".join(f"{c} string" for c in fields))
+    lines = clicks.sparse_click_lines(rows)
+    assert "hashpartitioning(impression_id" not in lines._jdf.queryExecution().executedPlan().toString()
+    model = fields.index("device_model")
+
+    def line(click: int, named: int, last: int) -> str:
+        places = [i + (i > model) + (named if i == model else 0) + (last if i == len(fields) - 1 else 0) for i in range(len(fields))]
+        return " ".join([str(click), *(f"{p}:1" for p in places)])
+
+    assert {r.impression_id: r.line for r in lines.collect()} == {1: line(1, 0, 0), 2: line(0, 1, 1), 3: line(1, 0, 0)}
+
+
 def test_click_model_beats_constant(spark, sf_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from mercata.operators import metrics

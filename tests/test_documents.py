@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercata.operators import text as tx
 from mercata.operators import word_vectors
+from mercata.operators.decomposition import principal_scores
 from mercata.plans import documents as docs
 from tests.oracle import assert_same, duckdb_result
 
@@ -141,6 +142,25 @@ def test_truncated_svd_matches_exact_projection(spark):
         np.testing.assert_allclose(sign * mat[:, j], exact[:, j], rtol=1e-6, atol=1e-6 * np.abs(exact[:, j]).max())
 
 
+def test_principal_scores_of_a_matrix_in_parts(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 4, (40, 3)) @ rng.integers(0, 4, (3, 20)) + 0.0
+    a[:, 19] = 0
+    a[7, 19] = 90  # a column of a single row
+    entries = [(int(i) % 3, int(i), f"c{j}", float(a[i, j]), int((a[:, j] > 0).sum())) for i, j in zip(*a.nonzero())]
+    seen = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: seen.append(df.columns) or collect(df))
+    dealt = spark.createDataFrame(entries, "part int, row long, name string, value double, held long").repartitionById(3, "part")
+    scores = principal_scores(dealt, "row", "name", "value", "held", 6)
+    assert all(columns == ["sums"] for columns in seen)  # neither rows nor columns reach the driver
+    got = {r.row: r.scores for r in scores.collect()}
+    _, _, vt = np.linalg.svd(a)
+    found, exact = np.array([got.get(i, [0.0] * 6) for i in range(40)]), a @ vt[:6].T
+    np.testing.assert_allclose(np.abs(found), np.abs(exact), atol=1e-6)
+    assert np.abs(found[:, 4:]).max() < 1e-6 < np.abs(found[:, 3]).max()
+
+
 def test_word2vec_one_vector_per_document(spark, sf_dir):
     out = docs.word2vec(spark, sf_dir)
     n = duckdb_result("SELECT count(*) AS n FROM documents", sf_dir)["n"][0]
